@@ -413,3 +413,91 @@ def songplay_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         land.songplay(), dimensions.users_latest(land.events()),
         dimensions.songs_latest(src, land.listing()),
         dimensions.artists_latest(src, land.listing()))
+
+
+# -- incremental -------------------------------------------------------------------------------
+
+FIRST_BATCH_CUTOFF = _dt.date(2024, 12, 31)
+
+
+def ingest_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental staging of new log files: a run over files up to the cutoff date, then a
+    run over all files, which stages only the files not recorded before."""
+    from encore.plans import incremental
+    from encore.plans.warehouse import new_run_dir
+    land = Landing(spark, data_dir)
+    ledger = incremental.FileLedger(spark, new_run_dir(spark, "ingest"))
+    lines = land.log_lines()
+    early, _ = incremental.split_by_date(lines, FIRST_BATCH_CUTOFF)
+    incremental.ingest_new_log_files(ledger, early, DEFAULT_LOAD_TIME)
+    return incremental.ingest_new_log_files(ledger, lines, DEFAULT_LOAD_TIME)
+
+
+def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of files up to the cutoff date, then an append of those of later files."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    wh = _warehouse(spark, "append-songplays")
+    songs = land.songs()
+    for part in incremental.split_by_date(land.log_lines(), FIRST_BATCH_CUTOFF):
+        incremental.append_songplays(wh, jsonload.stage_events(part, quarantine=True), songs)
+    return wh.table("songplay")
+
+
+def reload_log_day(spark: SparkSession, data_dir: str,
+                   day: _dt.date = _dt.date(2024, 12, 31)) -> DataFrame:
+    """Stage all log files by day, then re-stage one day in place (twice, to show it is
+    idempotent); returns the staged rows."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    staging = incremental.DayPartitionedStaging(_warehouse(spark, "reload-day"))
+    lines = land.log_lines()
+    staging.load_all(lines, DEFAULT_LOAD_TIME)
+    staging.reload_day(lines, day, DEFAULT_LOAD_TIME)
+    staging.reload_day(lines, day, DEFAULT_LOAD_TIME)
+    return staging.staged()
+
+
+def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert users from events of files up to the cutoff date, then from later files."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    table = incremental.LatestTable(_warehouse(spark, "users-latest"), "users_latest", "user_id")
+    out = None
+    for part in reversed(incremental.split_by_date(land.log_lines(), FIRST_BATCH_CUTOFF)):
+        out = incremental.upsert_users(table, jsonload.stage_events(part, quarantine=True))
+    return out
+
+
+def _catalog_batches(land: Landing):
+    """Two batches of catalog files, the second half of the key space merged first, so the
+    result also shows that merge order does not matter."""
+    lines = land.song_lines()
+    second = F.col("file_key") >= F.lit("song-catalog/8")
+    return [lines.where(second), lines.where(~second)]
+
+
+def merge_song_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert songs where the record of the most recently written file wins."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    table = incremental.LatestTable(_warehouse(spark, "songs-latest"), "songs_latest", "song_id")
+    out = None
+    for part in _catalog_batches(land):
+        out = incremental.upsert_songs(
+            table, jsonload.stage_songs(part, quarantine=True, with_source=True), land.listing())
+    return out
+
+
+def merge_artist_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert artists where the record of the most recently written file wins."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    wh = _warehouse(spark, "artists-latest")
+    best = incremental.LatestTable(wh, "artists_latest", "artist_id")
+    out = None
+    for part in _catalog_batches(land):
+        out = incremental.upsert_artists(
+            best, "artist_songs", jsonload.stage_songs(part, quarantine=True, with_source=True),
+            land.listing())
+    return out
