@@ -22,36 +22,35 @@ def with_dense_ids(df: DataFrame, name: str, order_by: Sequence[str], start: int
     (ascending, NULLs first, binary string order). Rows equal in every order column take
     their ids in any order among themselves.
 
-    ``order_by[0]`` is the bucket column; ``coarse`` maps it to a coarser group for the
-    two-level running sum (default: its calendar date, for timestamp buckets).
+    ``order_by[0]`` is the bucket column and must not be NULL; ``coarse`` maps it to a coarser
+    group for the two-level running sum (default: its calendar date, for timestamp buckets).
+
+    The input is shuffled once by bucket; the per-bucket counts and the numbering both read
+    that one exchange (Spark reuses it), and only the small count tables move afterwards.
     """
     bucket = order_by[0]
-    rest = [F.col(c).asc_nulls_first() for c in order_by[1:]]
+    rest = [F.col(c).asc_nulls_first() for c in order_by[1:]] or [F.lit(1)]
     coarse_expr = coarse if coarse is not None else F.to_date(F.col(bucket))
     start_col = start if isinstance(start, Column) else F.lit(start)
 
-    # One shuffle of the input by bucket, shared by the count and the numbering.
-    parted = df.repartition(bucket)
+    ranked = (df.repartition(bucket)
+              .withColumn("_rn", F.row_number().over(Window.partitionBy(bucket).orderBy(*rest))))
 
-    counts = (parted.groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (ranked.groupBy(bucket).agg(F.max("_rn").alias("_n"))
               .withColumn("_grp", coarse_expr))
-    grp_counts = counts.groupBy("_grp").agg(F.sum("_n").alias("_gn"))
-    grp_offsets = grp_counts.select(
-        "_grp",
-        F.coalesce(F.sum("_gn").over(
-            Window.orderBy(F.col("_grp").asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_goff"))
+    grp_offsets = (counts.groupBy("_grp").agg(F.sum("_n").alias("_gn"))
+                   .select("_grp", F.coalesce(F.sum("_gn").over(
+                       Window.orderBy(F.col("_grp").asc_nulls_first())
+                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_goff")))
     in_grp = counts.select(
         bucket, "_grp",
         F.coalesce(F.sum("_n").over(
-            Window.partitionBy("_grp").orderBy(F.col(bucket).asc_nulls_first())
+            Window.partitionBy("_grp").orderBy(F.col(bucket))
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_boff"))
     offsets = (in_grp.join(grp_offsets, in_grp["_grp"].eqNullSafe(grp_offsets["_grp"]))
                .select(F.col(bucket).alias("_bkey"),
                        (F.col("_goff") + F.col("_boff")).alias("_off")))
 
-    joined = parted.join(offsets, parted[bucket].eqNullSafe(offsets["_bkey"]))
-    w = Window.partitionBy(bucket).orderBy(*rest) if rest else Window.partitionBy(bucket).orderBy(F.lit(1))
-    numbered = joined.withColumn(
-        name, (start_col + F.col("_off") + F.row_number().over(w) - 1).cast("bigint"))
-    return numbered.select(name, *df.columns)
+    numbered = ranked.join(offsets, ranked[bucket] == offsets["_bkey"])
+    return numbered.select(
+        (start_col + F.col("_off") + F.col("_rn") - 1).cast("bigint").alias(name), *df.columns)

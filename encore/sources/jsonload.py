@@ -116,28 +116,37 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None =
     return base.select(*keep, *values, errors.cast(f"array<{_ERR}>").alias("_errors"))
 
 
-def _guard_no_rejects(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    msg = F.concat(F.lit(f"load of {spec.name} rejected a record ("),
-                   F.coalesce(F.col("_errors")[0]["err_reason"], F.lit("")), F.lit(") in "),
-                   F.coalesce(F.col("file_key"), F.lit("?")), F.lit(" line "),
-                   F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
-    return parsed.where(F.when(F.size("_errors") > 0, F.raise_error(msg)).otherwise(F.lit(True)))
-
-
 def load_records(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None = None,
                  quarantine: bool = False, with_source: bool = False) -> DataFrame:
     """Accepted records in the table's columns, one row per accepted line.
 
     Without ``quarantine`` any reject fails the query when it runs. ``with_source`` keeps
     ``file_key`` and ``line_no`` in front of the table columns.
+
+    Accepted rows come out of a generator (``inline`` of a zero- or one-element array) rather
+    than a filter: Catalyst pushes filters below projections and exchanges, which would parse
+    every line twice and before the scan is rebalanced; a generator stays where it is.
     """
     parsed = parse_lines(lines, spec, paths, keep=("file_key", "line_no"))
+    src = ["file_key", "line_no"] if with_source else []
+    row = F.struct(*[F.col(c) for c in src + spec.column_names])
+    row_type = f"array<{row_type_ddl(spec, src)}>"
+    accepted = F.size("_errors") == 0
     if quarantine:
-        good = parsed.where(F.size("_errors") == 0)
+        rejected = F.array().cast(row_type)
     else:
-        good = _guard_no_rejects(parsed, spec)
-    src = ["file_key", "line_no"] if with_source else []
-    return good.select(*src, *spec.column_names)
+        msg = F.concat(F.lit(f"load of {spec.name} rejected a record ("),
+                       F.coalesce(F.col("_errors")[0]["err_reason"], F.lit("")), F.lit(") in "),
+                       F.coalesce(F.col("file_key"), F.lit("?")), F.lit(" line "),
+                       F.coalesce(F.col("line_no").cast("string"), F.lit("?")))
+        rejected = F.raise_error(msg).cast(row_type)
+    return parsed.select(F.inline(F.when(accepted, F.array(row)).otherwise(rejected)))
+
+
+def row_type_ddl(spec: TableSpec, src: Sequence[str]) -> str:
+    fields = [f"{c}:{'int' if c == 'line_no' else 'string'}" for c in src]
+    fields += [f"`{f.name}`:{f.dataType.simpleString()}" for f in spec.schema.fields]
+    return "struct<" + ",".join(fields) + ">"
 
 
 def load_rejects(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None = None,
@@ -145,8 +154,8 @@ def load_rejects(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None
     """Reject log of a load: one row per malformed line or bad field."""
     load_time = load_time or _dt.datetime(1970, 1, 1)
     parsed = parse_lines(lines, spec, paths, keep=("file_key", "line_no", "line"))
-    exploded = parsed.where(F.size("_errors") > 0).select(
-        "file_key", "line", F.inline("_errors"))
+    # inline of the (mostly empty) error array, not a filter, for the reason in load_records
+    exploded = parsed.select("file_key", "line", F.inline("_errors"))
     return exploded.select(
         F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("starttime"),
         F.col("file_key").alias("filename"),

@@ -24,9 +24,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """Lines table with the raw-lines schema, read with column pruning and pushdown."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in RAW_LINES])
+def read_lines_table(spark: SparkSession, path: str, rebalance: bool = True) -> DataFrame:
+    """Lines table with the raw-lines schema, read with column pruning and pushdown.
+
+    Parsing JSON is the CPU-heavy step of every load. A landing zone of many files already
+    scans in parallel; a table stored as fewer files than the cluster has cores (which may
+    also be a single row group, hence a single split) is spread round-robin first so the
+    parse uses every core. ``rebalance=False`` keeps the scan's own partitioning.
+    """
+    df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in RAW_LINES])
+    if rebalance:
+        cores = spark.sparkContext.defaultParallelism
+        if len(df.inputFiles()) < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
