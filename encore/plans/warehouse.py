@@ -55,7 +55,7 @@ class Warehouse:
         return f"`{self.db}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.db)
+        return self.spark.catalog.tableExists(f"`{self.db}`.`{name}`")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.fq(name))
