@@ -113,16 +113,18 @@ def build_time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports -----------------------------------------------------------------------------------
 
 def song_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play report; surrogate ids play no part in it, so fact rows are not numbered."""
     land = Landing(spark, data_dir)
     songs = land.songs()
-    return reports.song_play_report(land.songplay(), model.build_artist(songs),
-                                    model.build_song(songs))
+    return reports.song_play_report(model.fact_rows(land.events(), songs),
+                                    model.build_artist(songs), model.build_song(songs))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five model tables as built from the landing data."""
     land = Landing(spark, data_dir)
     events, songs = land.events(), land.songs()
-    fact = land.songplay()
+    fact = model.fact_rows(events, songs)
     return reports.table_counts(fact, model.build_time(fact), model.build_artist(songs),
                                 model.build_users(events), model.build_song(songs))
 
