@@ -72,21 +72,18 @@ def _distinct_basis(c: str):
 
 
 def profile_staging_events(events: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """One row per staged column: rows, NULLs, empty strings and an estimated distinct count,
-    all computed in a single aggregation pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in EVENT_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-                 F.count_if(F.col(c) == "").alias(f"{c}__empties"),
-                 F.approx_count_distinct(_distinct_basis(c), rsd).alias(f"{c}__distinct")]
-    wide = events.agg(*aggs)
-    per_col = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"),
-                 F.col(f"{c}__empties").alias("empties"),
-                 F.col(f"{c}__distinct").cast("double").alias("distinct_estimate"))
-        for c in EVENT_COLUMNS])
-    return wide.select(F.col("_rows").alias("rows"), F.inline(per_col)).select(
-        "column_name", "rows", "nulls", "empties", "distinct_estimate")
+    """One row per staged column: rows, NULLs, empty strings and an estimated distinct count.
+
+    Each event is unpivoted into one (column, value) pair per column and a single grouped
+    aggregation with four small aggregates runs over them; partial aggregation reduces every
+    task to 18 rows of counts and HLL++ sketches before the shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                               _distinct_basis(c).alias("basis")) for c in EVENT_COLUMNS])
+    return (events.select(F.inline(pairs)).groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
+                 F.count_if(F.col("value") == "").alias("empties"),
+                 F.approx_count_distinct("basis", rsd).cast("double").alias("distinct_estimate")))
 
 
 def distinct_user_ids_per_file(events_with_source: DataFrame) -> DataFrame:
