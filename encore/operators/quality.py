@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.timeparts import epoch_ms_to_timestamp, utc_date
 from encore.operators.activity import SKETCH_RSD, _ranked
@@ -131,7 +132,7 @@ def top_unmatched_songs(events: DataFrame, songs: DataFrame, n: int = 100) -> Da
     return _ranked(counts.orderBy(*order).limit(n), order).select("rank", "artist", "song", "plays")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_text(s: pd.Series) -> pd.Series:
     """NFC-normalise, trim white space at both ends and lower-case (Arrow-batched)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
