@@ -15,6 +15,7 @@ LOAD_TIME = dt.datetime(2025, 1, 1)
 
 
 def _log_rows():
+    """Three days of made-up play events, each day's file ending in a made-up broken line."""
     rows = []
     for day in (1, 2, 3):
         key = f"app-logs/2024/12/0{day}/events-000.json"

@@ -33,6 +33,7 @@ def test_malformed_lines_are_code_1(spark):
 
 
 def test_missing_ts_is_code_3_and_fails_without_quarantine(spark):
+    # made-up events without a usable ts
     rows = [("app-logs/a.json", '{"ts":null,"userId":"1"}'), ("app-logs/a.json", '{"userId":"1"}'),
             ("app-logs/a.json", GOOD_EVENT)]
     assert rejects(spark, rows, STAGING_EVENTS) == [(3, "ts", 16, None)] * 2
@@ -51,6 +52,7 @@ def test_event_values_as_text_and_case_sensitive_keys(spark):
 
 
 def test_song_typed_values(spark):
+    # made-up catalog records with bad typed values, a missing id and a key in another case
     base = {"artist_id": "AR1", "song_id": "SO1"}
     import json
     rows = [("song-catalog/a.json", json.dumps({**base, "year": "1998", "duration": "245.1"})),
