@@ -282,6 +282,12 @@ def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.top_locations(_fact(spark, data_dir))
 
 
+def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly first-play cohorts and how many of their listeners return in each later week."""
+    from encore.operators import activity
+    return activity.listener_retention_weekly(_fact(spark, data_dir))
+
+
 def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.operators import activity
     return activity.approx_daily_listeners(_fact(spark, data_dir))

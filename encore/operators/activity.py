@@ -113,3 +113,20 @@ def user_level_changes(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFra
     changes = joined.where(prev.isNotNull() & (prev != F.col("level")))
     return changes.select("user_id", epoch_ms_to_timestamp(F.col("ts")).alias("changed_at"),
                           prev.alias("from_level"), F.col("level").alias("to_level"))
+
+
+def listener_retention_weekly(songplay: DataFrame) -> DataFrame:
+    """Weekly cohorts: for each week of a listener's first play (weeks start on Monday) and
+    each later week, how many of the cohort's listeners played then. User '' is excluded.
+
+    Plays are reduced to distinct (user, week) pairs first, so the join and the final grouping
+    see at most one row per listener and active week, however many plays a heavy user makes.
+    """
+    week = F.date_trunc("WEEK", F.col("start_time")).cast("date")
+    uw = (songplay.where(F.col("user_id") != "").select("user_id", week.alias("week"))
+          .distinct())
+    first = uw.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    j = uw.join(first, "user_id")
+    return (j.groupBy("cohort_week",
+                      (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+            .agg(F.count(F.lit(1)).alias("listeners")))

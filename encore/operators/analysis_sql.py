@@ -163,3 +163,10 @@ STREAM_HOURLY_PLAYS_SQL = f"""{_M}
 SELECT date_trunc('hour', start_time) AS window_start,
        date_trunc('hour', start_time) + INTERVAL 1 HOUR AS window_end, count(*) AS plays
 FROM fact_rows GROUP BY 1, 2"""
+
+LISTENER_RETENTION_WEEKLY_SQL = f"""{_M},
+uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', start_time) AS DATE) AS week
+       FROM fact_rows WHERE user_id <> ''),
+first AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1)
+SELECT cohort_week, CAST((uw.week - first.cohort_week) // 7 AS INT) AS weeks_since, count(*) AS listeners
+FROM uw JOIN first USING (user_id) GROUP BY 1, 2"""

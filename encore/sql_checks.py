@@ -64,5 +64,6 @@ ORACLE_SQL: dict[str, str] = {
     "merge_artist_dimension": A.MERGE_ARTIST_DIMENSION_SQL,
     "songplay_enriched": A.SONGPLAY_ENRICHED_SQL,
     "stream_hourly_plays": A.STREAM_HOURLY_PLAYS_SQL,
+    "listener_retention_weekly": A.LISTENER_RETENTION_WEEKLY_SQL,
 }
 ORACLE_SQL = {k: v for k, v in ORACLE_SQL.items() if v is not None}
