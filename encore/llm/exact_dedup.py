@@ -60,7 +60,11 @@ class DigestIndex:
         (new.withColumn("batch", F.lit(batch)).repartition(self.buckets, "digest")
          .write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
-        return (prints.join(self.spark.table(self.table), "digest")
+        # Stored apart, so that both sides of the last join are shuffled and a text with very many
+        # copies can be split over tasks.
+        answers = stored(groups.select("digest").join(
+            self.spark.table(self.table).hint("merge"), "digest"), "digests")
+        return (prints.join(answers, "digest")
                 .select("doc_id", "digest", "keep_id", F.col("n_rows").alias("group_size"),
                         ((F.col("batch") == batch) & F.col("doc_id").eqNullSafe(F.col("keep_id")))
                         .alias("kept")))
