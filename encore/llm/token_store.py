@@ -75,7 +75,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: doc_id, start (ids of all documents before it), n_tokens and
     ids (binary, little-endian unsigned 32-bit)."""
     blocks = spark.read.schema(SCHEMA).parquet(path)
-    # One row per shard, that is per file written: small however long the texts are.
+    # One row for each task that wrote the store, so it can be broadcast however long the texts are.
     shards = (blocks.groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
               .select("shard", F.coalesce(F.sum("_n").over(
                   Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)),
@@ -93,7 +93,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return blocks.join(shards, "shard").mapInArrow(
+    return blocks.join(F.broadcast(shards), "shard").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
