@@ -32,7 +32,7 @@ from encore.llm.setsketch import REGISTERS, band_keys, joint_jaccard, sketch
 from encore.llm.words import mix, ngrams, split_words
 
 ROWS = 6
-BLOCK = 2000
+BLOCK = 500
 MARGIN = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5  # four standard errors of the estimate
 
 
@@ -111,8 +111,9 @@ def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _left_apart(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: DataFrame,
-                least: float) -> DataFrame:
-    """Likely pairs (a, b) of sets that share a bucket but no group, without those with a hub."""
+                shingles: DataFrame, least: float, percent: int) -> DataFrame:
+    """Links (a, b) of sets that share a bucket but no group, without those with a hub. Likely pairs
+    are confirmed where they are found, as there can be many more of them than links."""
     labelled = members.select("key", "band", "id").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = labelled.groupBy("key", "band").agg(
@@ -130,8 +131,8 @@ def _left_apart(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: Da
     asked = rows.filter("apart").withColumn("i", own).withColumn("j", F.explode(every))
     others = rows.withColumn("j", own).withColumn("i", F.explode(every))
     dealt = (asked.withColumn("role", F.lit(0)).unionByName(others.withColumn("role", F.lit(1)))
-             .join(sets.select("id", "n", "registers"), "id")
-             .select(*keys, "role", "id", "component", "n", "registers")
+             .join(sets.select("id", "n", "registers"), "id").join(shingles, "id")
+             .select(*keys, "role", "id", "component", "n", "registers", "shingles")
              .repartition(*keys).sortWithinPartitions(*keys, "role"))
 
     def compare(block: dict[str, np.ndarray]):
@@ -144,7 +145,10 @@ def _left_apart(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: Da
             near = (j >= least) & (of["component"] != block["component"][k]) & (of["id"] != a)
             for at in np.flatnonzero(near):
                 same = (r == of["registers"][at])[:REGISTERS // ROWS * ROWS].reshape(-1, ROWS)
-                if same.all(1).argmax() == band and same[band].all():  # each pair in one band only
+                if same.all(1).argmax() != band:  # another band has this pair
+                    continue
+                both = len(np.intersect1d(block["shingles"][k], of["shingles"][at], True))
+                if 100 * both >= percent * (block["n"][k] + of["n"][at] - both):
                     yield a, of["id"][at]
 
     def run(batches):
@@ -160,6 +164,9 @@ def _left_apart(members: DataFrame, hubs: DataFrame, groups: DataFrame, sets: Da
         for batch in batches:
             rows_ = {c: batch.column(c).to_numpy() for c in names}
             rows_["registers"] = _registers(batch.column("registers"))
+            rows_["shingles"] = np.empty(batch.num_rows, object)
+            for k, own in enumerate(batch.column("shingles")):
+                rows_["shingles"][k] = own.values.to_numpy()
             if held is not None:
                 rows_ = {c: np.concatenate([held[c], rows_[c]]) for c in rows_}
             new = np.zeros(len(rows_["key"]), bool)
@@ -208,8 +215,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = stored(_confirmed(_likely(stars, sets, least), shingles, percent), "links")
     groups = stored(components(links), "groups")
-    rest = stored(_confirmed(_left_apart(members, hubs, groups, sets, least), shingles, percent),
-                  "links")
+    rest = stored(_left_apart(members, hubs, groups, sets, shingles, least, percent), "links")
     if rest.limit(1).count():
         groups = components(links.unionAll(rest))
     found = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
