@@ -2,9 +2,9 @@
 
 A raw line is accepted as a record only if it is exactly one JSON object. Spark's JSON readers
 keep the first object of a line holding two and drop the rest, so acceptance is decided
-separately: the line, with a sentinel element appended, must parse as a two-element array
-(`[line, 0]`), which fails for truncated text, a second value or trailing garbage, and the first
-non-blank character must open an object. Values are then read from a VARIANT parse of the line,
+separately: the first non-blank character must open an object, and the line must be the only
+element of the array `[line]` and the first of two in `[line, 0]`. Together these fail for truncated
+text, a second value and anything after the object, brackets included. Values are then read from a VARIANT parse of the line,
 which looks keys up with exact spelling and yields NULL for absent keys and JSON nulls.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A mapping path reads one top-level key: $['key'] (or the dotted form $.key).
@@ -39,10 +39,16 @@ def variant_path(key: str) -> str:
 
 def is_single_object(line: Column) -> Column:
     """True when the text is exactly one JSON object (never NULL)."""
-    wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
-    n = F.json_array_length(wrapped)
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
     starts_object = line.rlike(r"^[ \t\r\n]*\{")
-    return F.coalesce((n == 2) & starts_object, F.lit(False))
+    return F.coalesce(starts_object & alone & followed, F.lit(False))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets an object repeat a key, of which the last value counts; VARIANT parsing refuses such
+    objects by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_record(line: Column) -> Column:

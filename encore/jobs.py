@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import model, reports
+from encore.plans.warehouse import stored
 from encore.sources import jsonload, raw
 
 # Fixed load time stamped on rejects, so that reject logs of repeated runs are identical.
@@ -28,14 +29,10 @@ class Landing:
         self.data_dir = data_dir
 
     def log_lines(self) -> DataFrame:
-        return raw.under_prefix(
-            raw.read_lines_table(self.spark, raw.table_path(self.data_dir, "log_lines")),
-            raw.LOG_PREFIX)
+        return raw.read_lines_table(self.spark, raw.table_path(self.data_dir, "log_lines"))
 
     def song_lines(self) -> DataFrame:
-        return raw.under_prefix(
-            raw.read_lines_table(self.spark, raw.table_path(self.data_dir, "song_lines")),
-            raw.SONG_PREFIX)
+        return raw.read_lines_table(self.spark, raw.table_path(self.data_dir, "song_lines"))
 
     def listing(self) -> DataFrame:
         return raw.read_listing(self.spark, raw.table_path(self.data_dir, "object_listing"))
@@ -50,7 +47,8 @@ class Landing:
         return jsonload.stage_songs(self.song_lines(), quarantine=True)
 
     def songplay(self) -> DataFrame:
-        return model.build_songplay(self.events(), self.songs())
+        """The numbered facts. Matched rows are stored first, as numbering reads them twice."""
+        return model.number_plays(stored(model.fact_rows(self.events(), self.songs()), "facts"))
 
 
 # -- loads -------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.jsonrec import DECIMAL_TEXT
 from encore.functions.keys import with_dense_ids
 from encore.functions.timeparts import calendar_parts, epoch_ms_to_timestamp
 from encore.operators.checks import guard_not_null
@@ -25,8 +26,11 @@ def play_events(events: DataFrame) -> DataFrame:
 
 
 def length_number(events_length: Column) -> Column:
-    """Event length read as a decimal number; unreadable text gives NULL (never matches)."""
-    return events_length.try_cast("double")
+    """Event length read as a decimal number; unreadable text gives NULL (never matches).
+
+    The text is tested first, as a cast alone also reads forms such as ``200.5f`` and ``NaN``.
+    """
+    return F.when(events_length.rlike(DECIMAL_TEXT), events_length.try_cast("double"))
 
 
 def match_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -45,13 +49,13 @@ def match_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return e.join(s, cond, "inner").drop("_len", "_s_artist", "_s_title", "_s_duration")
 
 
-def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplay_rows(events: DataFrame, songs: DataFrame, strict: bool = True) -> DataFrame:
     """Fact rows without ids (the songplay columns after ``songplay_id``)."""
     matched = match_plays(play_events(events).select(
         "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song", "length"),
         songs)
     return matched.select(
-        epoch_ms_to_timestamp(F.col("ts")).alias("start_time"),
+        epoch_ms_to_timestamp(F.col("ts"), strict).alias("start_time"),
         F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"))
@@ -69,7 +73,12 @@ def build_songplay(events: DataFrame, songs: DataFrame, first_id: int | Column =
 
     A matched row with a NULL required column (such as session_id) fails the query.
     """
-    return with_dense_ids(fact_rows(events, songs), "songplay_id", SONGPLAY_ORDER, start=first_id)
+    return number_plays(fact_rows(events, songs), first_id)
+
+
+def number_plays(facts: DataFrame, first_id: int | Column = 0) -> DataFrame:
+    """``facts`` with dense ids from ``first_id`` in a total column order."""
+    return with_dense_ids(facts, "songplay_id", SONGPLAY_ORDER, start=first_id)
 
 
 def build_users(events: DataFrame) -> DataFrame:

@@ -161,7 +161,7 @@ def match_near_misses(events: DataFrame, songs: DataFrame, tolerance: str = "0.0
                  .select("artist", "song", "length", F.lit("text").alias("kind"), "events"))
 
     tol = F.lit(tolerance).cast("decimal(10,4)")
-    diff = F.abs(F.col("_d").cast("decimal(24,8)") - F.col("length").cast("decimal(24,8)"))
+    diff = F.abs(F.col("_d").try_cast("decimal(24,8)") - F.col("length").try_cast("decimal(24,8)"))
     length_hits = (um.join(keys, (um["artist"] == keys["_a"]) & (um["song"] == keys["_t"]), "inner")
                    .where(diff <= tol)
                    .select("artist", "song", "length", "events").distinct()

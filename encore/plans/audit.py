@@ -15,9 +15,9 @@ def required_column_nulls(events: DataFrame, songs: DataFrame) -> DataFrame:
     """NULL counts of every required column over each table's candidate rows.
 
     Fact candidates are counted before the NOT NULL guard, so a violation shows up here
-    instead of failing the query.
+    instead of failing the query. A time that is not an integer counts as NULL.
     """
-    fact = model.songplay_rows(events, songs)
+    fact = model.songplay_rows(events, songs, strict=False)
     parts = [
         null_counts(events, STAGING_EVENTS.name, STAGING_EVENTS.required),
         null_counts(songs, STAGING_SONGS.name, STAGING_SONGS.required),

@@ -163,7 +163,9 @@ class DayPartitionedStaging:
         """Replace the rows (and rejects) staged from files dated ``day`` with a fresh staging
         of those files; other days are untouched. Idempotent."""
         spark = self.wh.spark
-        day_lines = lines.where(key_date(F.col("file_key")) == F.lit(day))
+        # The date in the key can be pushed to the scan; the exact test follows.
+        day_lines = lines.where(F.col("file_key").contains(f"/{day:%Y/%m/%d}/")
+                                & (key_date(F.col("file_key")) == F.lit(day)))
         view = f"_reload_{uuid.uuid4().hex[:8]}"
         self._rows(day_lines).drop("file_date").createOrReplaceTempView(view)
         cols = ", ".join(["`file_key`"] + [f"`{c}`" for c in EVENT_COLUMNS])

@@ -6,13 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.jsonrec import is_single_object, number_text_is_integer, parse_record, value_kind
+from encore.functions.jsonrec import accept_repeated_keys, is_single_object, number_text_is_integer, parse_record, value_kind
 from encore.functions.sizes import size_mb, utf8_bytes
 from encore.sources.raw import LOG_PREFIX, SONG_PREFIX
 
-# Largest merged schema text accepted from an inference pass (it is one small string).
-_MAX_SCHEMA_CHARS = 1_000_000
-
 
 def file_manifest(listing: DataFrame, prefix: str) -> DataFrame:
     """Objects whose key starts with ``prefix``, folder markers and empty objects included."""
@@ -72,6 +69,7 @@ def listing_load_gaps(listing: DataFrame, *line_tables: DataFrame,
 
 
 def _objects(lines: DataFrame) -> DataFrame:
+    accept_repeated_keys(lines.sparkSession)
     return lines.where(F.col("line") != "").where(is_single_object(F.col("line")))
 
 
@@ -113,8 +111,6 @@ def inferred_schema(lines: DataFrame) -> str:
            .agg(F.schema_of_variant_agg(parse_record(F.col("line"))).alias("s"))
            .first())
     text = row["s"] if row and row["s"] else "OBJECT<>"
-    if len(text) > _MAX_SCHEMA_CHARS:
-        raise ValueError("inferred schema is unreasonably large")
     return _to_ddl(text)
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.jsonrec import field_text, is_single_object, parse_record, path_key, typed_value
+from encore.functions.jsonrec import (accept_repeated_keys, field_text, is_single_object,
+                                      parse_record, path_key, typed_value)
 from encore.schemas import (ERR_BAD_VALUE, ERR_MALFORMED, ERR_MISSING_REQUIRED, STAGING_EVENTS,
                             STAGING_SONGS, TableSpec)
 
@@ -87,6 +88,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None =
     Empty lines are skipped. Columns of ``keep`` are carried through for lineage.
     """
     cols = mapped_columns(spec, paths)
+    accept_repeated_keys(lines.sparkSession)
     base = lines.where(F.col("line") != "").select(
         *keep, is_single_object(F.col("line")).alias("_single"),
         parse_record(F.col("line")).alias("_rec"))

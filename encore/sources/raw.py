@@ -16,28 +16,19 @@ from encore.schemas import RAW_LINES
 LOG_PREFIX = "app-logs/"
 SONG_PREFIX = "song-catalog/"
 
-# A mapping collected to the driver is tiny; anything bigger is a misconfiguration.
-_MAX_MAPPING_PATHS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_lines_table(spark: SparkSession, path: str, rebalance: bool = True) -> DataFrame:
+def read_lines_table(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Lines table with the raw-lines schema, read with column pruning and pushdown.
 
-    Parsing JSON is the CPU-heavy step of every load. A landing zone of many files already
-    scans in parallel; a table stored as fewer files than the cluster has cores (which may
-    also be a single row group, hence a single split) is spread round-robin first so the
-    parse uses every core. ``rebalance=False`` keeps the scan's own partitioning.
+    The scan's own partitioning is kept. ``partitions`` spreads the lines over so many tasks
+    first, which helps a small table that lies in one file.
     """
     df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in RAW_LINES])
-    if rebalance:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -65,22 +56,15 @@ def mapping_paths(mappings: DataFrame, name: str) -> list[str]:
     """Ordered JSON paths of one named mapping (a small configuration list)."""
     rows = (mappings.where(F.col("mapping") == name)
             .select("position", "json_path").distinct()
-            .orderBy("position").limit(_MAX_MAPPING_PATHS + 1).collect())
+            .orderBy("position").collect())
     if not rows:
         raise ValueError(f"mapping {name!r} not found")
-    if len(rows) > _MAX_MAPPING_PATHS:
-        raise ValueError(f"mapping {name!r} has more than {_MAX_MAPPING_PATHS} paths")
     positions = [r["position"] for r in rows]
     if positions != list(range(1, len(rows) + 1)):
         raise ValueError(f"mapping {name!r} has positions {positions}, expected 1..{len(rows)}")
     return [r["json_path"] for r in rows]
 
 
-def under_prefix(lines: DataFrame, prefix: str, key_col: str = "file_key") -> DataFrame:
-    """Rows whose object key starts with ``prefix`` (case-sensitive); pushed to the scan."""
-    return lines.where(F.col(key_col).startswith(prefix))
-
-
 def key_date(key: Column) -> Column:
     """Date written in a log key as ``.../YYYY/MM/DD/...``; NULL when the key has none."""
     ymd = F.regexp_extract(key, r"(\d{4})/(\d{2})/(\d{2})/", 0)

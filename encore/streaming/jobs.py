@@ -95,7 +95,8 @@ def hourly_plays_stream(lines: DataFrame, songs: DataFrame, out_path: str,
                         checkpoint: str) -> None:
     """Play counts per whole UTC hour of start_time, late events included."""
     facts = model.fact_rows(jsonload.stage_events(lines, quarantine=True), songs)
-    hour = F.date_trunc("HOUR", F.col("start_time")).cast("timestamp_ntz")
+    start = F.col("start_time")  # without a zone; date_trunc would go through the session's
+    hour = start - F.make_dt_interval(mins=F.minute(start), secs=F.second(start))
     agg = facts.groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("plays"))
     _versioned_complete(agg, out_path, checkpoint)
 

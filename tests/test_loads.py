@@ -102,3 +102,13 @@ def test_matched_play_without_session_fails_fact(spark):
     ev = jsonload.stage_events(lines_df(spark, [("app-logs/a.json", no_session)]))
     with pytest.raises(Exception, match="NOT NULL violated in songplay"):
         model.build_songplay(ev, songs).collect()
+
+
+def test_accepts_exactly_one_object_per_line(spark):
+    # Made-up lines: broken on purpose, but for the last two.
+    lines = ['{"page":"a","ts":1},{"page":"b","ts":2}]', '{"page":"a","ts":1},0] junk',
+             '[{"page":"a","ts":1}]', '{"page":"a","ts":1} x', '{"page":"a","ts":1',
+             '{"page":"first","ts":1,"page":"last"}', '{"page":"whole","ts":3}']
+    df = lines_df(spark, [("other/2025/01/01/a.json", x) for x in lines])
+    rows = jsonload.stage_events(df, quarantine=True).select("page").collect()
+    assert sorted(r.page for r in rows) == ["last", "whole"]

@@ -81,3 +81,13 @@ def test_fact_plan_has_no_python_or_cartesian_product(spark):
         model.build_songplay(events, songs).explain()
     plan = buf.getvalue()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_lengths_are_decimal_text_only(spark):
+    from pyspark.sql import functions as F
+
+    from encore.operators.model import length_number
+    texts = ["200.5", "200.5f", "NaN", "Infinity", "0x1p3", "1e2", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(length_number(F.col("t"))).collect()] == [
+        200.5, None, None, None, None, 100.0, None, None]
