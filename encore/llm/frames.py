@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.words import text_slices
-from encore.plans.warehouse import new_run_dir
+from encore.plans.warehouse import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet to a fresh folder under the shared work folder, and read
-    back: later steps neither repeat its work nor depend on one executor's disk."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["dense_number", "stored", "with_text_columns"]
 
 
 def with_text_columns(df: DataFrame, text: str, fields: str,
