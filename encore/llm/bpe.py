@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 SPACES = re.compile(r"\s\s")
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 AFTER_LETTER = re.compile(r"(?<=[A-Za-z])(?=[.,!?;:\n])")
-KEPT_PARTS = 600_000
+KEPT_PARTS = 400_000
 # How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}

@@ -125,10 +125,11 @@ def resample(docs: DataFrame, good: DataFrame, text: str = "text", seed: int = 0
     chance = (F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{text}`"), *[
         F.col(f"`{c}`") for c in docs.columns if c != text]), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = with_weights(docs.withColumn("draw_key", -F.log(-F.log(chance))), ratios, text)
-    weighed = stored(weighed.withColumn("draw_key", F.col("draw_key") + F.col("log_weight")),
-                     "importance")
-    k = weighed.filter(F.col("log_weight") >= level - MARGIN).count()
-    return weighed.withColumn("kept", F.col("draw_key") >= kth_greatest(weighed, "draw_key", k))
+    weighed = weighed.withColumn("draw_key", F.col("draw_key") + F.col("log_weight"))
+    # Only the numbers are stored; the texts are weighed once more on the way out.
+    keys = stored(weighed.select("log_weight", "draw_key"), "importance")
+    k = keys.filter(F.col("log_weight") >= level - MARGIN).count()
+    return weighed.withColumn("kept", F.col("draw_key") >= kth_greatest(keys, "draw_key", k))
 
 
 def good_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
@@ -136,7 +137,8 @@ def good_texts(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Data
     good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select(
         F.col("doc_id").alias("_good")).distinct()
     good = good.orderBy(F.xxhash64("_good"), "_good").limit(most)
-    return docs.join(good, F.col("doc_id") == F.col("_good"), "left_semi").select("text")
+    # At most ``most`` ids of 8 bytes, so the texts need not be shuffled.
+    return docs.join(F.broadcast(good), F.col("doc_id") == F.col("_good"), "left_semi").select("text")
 
 
 def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
