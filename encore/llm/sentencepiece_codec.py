@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -33,7 +34,7 @@ from encore.llm.frames import with_text_columns
 
 MARK = "▁"  # stands for a space in piece files
 CHUNKS = re.compile(r" *[^ ]+| +")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 BYTE_COST = 20.0
 
 
@@ -57,30 +58,35 @@ class Codec(dict):
         n = len(text)
         best, back = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
         done = 0  # all positions up to this one are final
-
-        def fill(to: int) -> None:  # characters without a piece of their own become bytes
-            nonlocal done
-            while done < to:
-                done += 1
-                score = best[done - 1] - BYTE_COST * len(text[done - 1].encode())
-                if score > best[done]:
-                    best[done], back[done] = score, (done - 1, -1)
-
         for end, (length, x, score) in self._automaton.iter(text):
-            fill(end)
-            start = end + 1 - length
-            if best[start] + score > best[end + 1]:
-                best[end + 1], back[end + 1] = best[start] + score, (start, x)
-        fill(n)
+            if done < end:
+                self._fill(text, best, back, done, end)
+                done = end
+            score += best[end + 1 - length]
+            if score > best[end + 1]:
+                best[end + 1], back[end + 1] = score, (end + 1 - length, x)
+        self._fill(text, best, back, done, n)
         out: list[int] = []
         while n:
             start, x = back[n]
-            out += [x] if x >= 0 else [self.byte_ids[b] for b in reversed(text[start:n].encode())]
+            if x >= 0:
+                out.append(x)
+            else:
+                out += [self.byte_ids[b] for b in reversed(text[start:n].encode())]
             n = start
         return out[::-1]
 
+    @staticmethod
+    def _fill(text: str, best: list[float], back: list[tuple[int, int]], done: int, to: int) -> None:
+        """Lets characters without a good piece become bytes, at the positions after ``done``."""
+        for at in range(done, to):
+            if best[at + 1] < best[at] - BYTE_COST:  # a character has one byte at least
+                score = best[at] - BYTE_COST * len(text[at].encode())
+                if score > best[at + 1]:
+                    best[at + 1], back[at + 1] = score, (at, -1)
+
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.best_path(" " + chunk), np.int32).tobytes()
+        ids = array("i", self.best_path(" " + chunk)).tobytes()
         if len(self) < KEPT_WORDS and len(chunk) <= 48:
             self[chunk] = ids
         return ids
@@ -94,8 +100,8 @@ class Codec(dict):
             c[1:] for c in CHUNKS.findall(" " + text)]
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +112,7 @@ def codec(model_file: str) -> Codec:
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     scores = [model.get_score(i) for i in plain]
-    if all(s == -k for k, s in enumerate(scores)):  # merge ranks
+    if all(s == int(s) for s in scores):  # merge ranks; log probabilities have fractions
         scores = [-math.log((k + 1) * (math.log(len(plain)) + 0.5772)) for k in range(len(plain))]
     return Codec({model.id_to_piece(i).replace(MARK, " "): (i, s)
                   for i, s in zip(plain, scores)}, byte_ids)
@@ -129,7 +135,8 @@ def decode(docs: DataFrame, model_file: str, ids: str = "piece_ids") -> DataFram
         own = codec(model_file)
         for batch in batches:
             column = batch.column(old.index(ids))
-            texts = [None if x is None else own.decode(x) for x in column.to_pylist()]
+            # Row by row: as Python lists, the ids of a batch would take many times their size.
+            texts = [own.decode(x.values.to_numpy()) if x.is_valid else None for x in column]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*old, "decoded"])
 

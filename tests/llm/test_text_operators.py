@@ -171,3 +171,11 @@ def test_sentencepiece_round_trip_and_best_path(docs):
     scores = {x: s for x, s in pieces.values()}
     for text in ("abb", "aabbab", "babb b abb"[:4], "abab"):
         assert abs(sum(scores[x] for x in codec.best_path(text)) - best(text)) < 1e-9
+
+
+def test_merge_ranks_serve_as_probabilities():
+    import sentencepiece
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "The committee is only here to read what was often written before the first of May."
+    merged = sentencepiece.SentencePieceProcessor(model_file=model).encode(text)
+    assert len(sentencepiece_codec.codec(model).encode(text)) <= len(merged)
