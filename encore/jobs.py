@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import model, reports
-from encore.plans.warehouse import stored
+from encore.operators.checks import guard_not_null
+from encore.plans.warehouse import Warehouse, new_run_dir, stored
+from encore.schemas import (ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS,
+                            TableSpec)
 from encore.sources import jsonload, raw
 
 # Fixed load time stamped on rejects, so that reject logs of repeated runs are identical.
@@ -54,13 +57,19 @@ class Landing:
 # -- loads -------------------------------------------------------------------------------------
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event log staged as 18 text columns, malformed lines quarantined."""
-    return Landing(spark, data_dir).events()
+    """Event log staged as 18 text columns in a stored table, beside a log of its rejects."""
+    land = Landing(spark, data_dir)
+    return _written(spark, STAGING_EVENTS, land.events(),
+                    jsonload.load_rejects(land.log_lines(), STAGING_EVENTS,
+                                          load_time=DEFAULT_LOAD_TIME))
 
 
 def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Song catalog staged as 10 typed columns, bad records quarantined."""
-    return Landing(spark, data_dir).songs()
+    """Song catalog staged as 10 typed columns in a stored table, beside a log of its rejects."""
+    land = Landing(spark, data_dir)
+    return _written(spark, STAGING_SONGS, land.songs(),
+                    jsonload.load_rejects(land.song_lines(), STAGING_SONGS,
+                                          load_time=DEFAULT_LOAD_TIME))
 
 
 def load_json_mapped(spark: SparkSession, data_dir: str,
@@ -85,27 +94,29 @@ def latest_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- model -------------------------------------------------------------------------------------
 
 def build_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landing(spark, data_dir).songplay()
+    """The fact table, numbered and stored."""
+    return _written(spark, SONGPLAY, Landing(spark, data_dir).songplay())
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_users(Landing(spark, data_dir).events())
+    return _written(spark, USERS, model.build_users(Landing(spark, data_dir).events()))
 
 
 def build_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_song(Landing(spark, data_dir).songs())
+    return _written(spark, SONG, model.build_song(Landing(spark, data_dir).songs()))
 
 
 def build_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_artist(Landing(spark, data_dir).songs())
+    return _written(spark, ARTIST, model.build_artist(Landing(spark, data_dir).songs()))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_time(Landing(spark, data_dir).songplay())
+    """The time dimension, from the stored fact table."""
+    return _written(spark, TIME, model.build_time(build_songplay(spark, data_dir)))
 
 
 def build_time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.build_time_distinct(Landing(spark, data_dir).songplay())
+    return model.build_time_distinct(_fact(spark, data_dir))
 
 
 # -- reports -----------------------------------------------------------------------------------
@@ -119,21 +130,34 @@ def song_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the five model tables as built from the landing data."""
+    """Row counts of the five model tables as built from the landing data. The log is read once:
+    plays and users are counted from its few columns that decide which rows there are."""
     land = Landing(spark, data_dir)
-    events, songs = land.events(), land.songs()
-    fact = model.fact_rows(events, songs)
-    return reports.table_counts(fact, model.build_time(fact), model.build_artist(songs),
-                                model.build_users(events), model.build_song(songs))
+    songs = land.songs()
+    events = stored(land.events().select("page", "ts", "userId", "sessionId", "artist", "song",
+                                         "length"), "events")
+    fact = guard_not_null(model.match_plays(model.play_events(events), songs), SONGPLAY.name,
+                          ["ts", "song_id", "artist_id", "sessionId"])
+    return reports.table_counts(fact, fact, songs, events.where("userId IS NOT NULL"), songs)
 
 
 # -- stored pipeline -----------------------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, label: str) -> "Warehouse":
-    from encore.plans.warehouse import Warehouse, new_run_dir
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, label))
 
 
+def _written(spark: SparkSession, spec: TableSpec, rows: DataFrame,
+             rejects: DataFrame | None = None) -> DataFrame:
+    """``rows`` stored as the table of ``spec`` in a warehouse of their own, and read back."""
+    wh = _warehouse(spark, spec.name)
+    wh.create_table(spec)
+    wh.append(spec, rows)
+    if rejects is not None:
+        wh.append_rejects(rejects)
+    return wh.table(spec.name)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset all tables, stage both datasets, write the fact and four dimensions; row counts."""
     from encore.plans import pipeline
@@ -161,32 +185,38 @@ def etl_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.run_etl(wh, land.log_lines(), land.song_lines(), DEFAULT_LOAD_TIME)
 
 
-def rebuild_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh, then a rebuild of the five model tables from stored staging."""
+def rebuild_model(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The five model tables rebuilt from stored staging; row counts. Like the jobs below, it works
+    on the warehouse in ``database``, or else on a new one after a full refresh."""
     from encore.plans import pipeline
-    land = Landing(spark, data_dir)
-    wh = _warehouse(spark, "rebuild")
-    pipeline.full_refresh(wh, land.log_lines(), land.song_lines(), DEFAULT_LOAD_TIME)
-    return pipeline.rebuild_model(wh)
+    return pipeline.rebuild_model(_refreshed(spark, data_dir, "rebuild", database))
 
 
-def _refreshed(spark: SparkSession, data_dir: str, label: str):
+def _refreshed(spark: SparkSession, data_dir: str, label: str,
+               database: str | None = None) -> Warehouse:
     from encore.plans import pipeline
+    if database:
+        return Warehouse(spark, database=database)
     land = Landing(spark, data_dir)
     wh = _warehouse(spark, label)
     pipeline.full_refresh(wh, land.log_lines(), land.song_lines(), DEFAULT_LOAD_TIME)
     return wh
 
 
-def scan_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole stored fact table after a full refresh."""
-    return _refreshed(spark, data_dir, "scan").table("songplay")
+def scan_songplay(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The whole stored fact table."""
+    return _refreshed(spark, data_dir, "scan", database).table("songplay")
 
 
-def analytic_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check run over stored tables; returns the play report."""
+def analytic_checks(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The check run over stored tables. Returns the play report; the row counts and the scan of
+    the fact table are stored beside the warehouse as ``checks-table_counts`` and
+    ``checks-songplay``."""
     from encore.plans import pipeline
-    return pipeline.analytic_checks(_refreshed(spark, data_dir, "checks"))["song_play_report"]
+    found = pipeline.analytic_checks(_refreshed(spark, data_dir, "checks", database))
+    for name in ("table_counts", "songplay"):
+        stored(found[name], f"checks-{name}")
+    return found["song_play_report"]
 
 
 def model_invariants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +227,7 @@ def model_invariants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.plans import audit
     land = Landing(spark, data_dir)
-    return audit.required_column_nulls(land.events(), land.songs())
+    return audit.required_column_nulls(stored(land.events(), "events"), land.songs())
 
 
 # -- explore -----------------------------------------------------------------------------------
@@ -239,9 +269,10 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, data_dir: str,
-            query: str = "SELECT level, count(*) AS plays FROM songplay GROUP BY level") -> DataFrame:
-    """Caller SQL over the stored tables of a full refresh."""
-    wh = _refreshed(spark, data_dir, "sql")
+            query: str = "SELECT level, count(*) AS plays FROM songplay GROUP BY level",
+            database: str | None = None) -> DataFrame:
+    """Caller SQL over the stored tables."""
+    wh = _refreshed(spark, data_dir, "sql", database)
     tables = {n: wh.table(n) for n in ["staging_events", "staging_songs", "songplay", "users",
                                        "song", "artist", "time"]}
     return reports.run_sql(spark, query, tables)
@@ -308,7 +339,8 @@ def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.operators import activity
-    return activity.user_level_changes(Landing(spark, data_dir).events())
+    events = Landing(spark, data_dir).events().select("userId", "level", "ts")
+    return activity.user_level_changes(stored(events, "levels"))
 
 
 # -- quality -----------------------------------------------------------------------------------
@@ -430,7 +462,6 @@ def ingest_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental staging of new log files: a run over files up to the cutoff date, then a
     run over all files, which stages only the files not recorded before."""
     from encore.plans import incremental
-    from encore.plans.warehouse import new_run_dir
     land = Landing(spark, data_dir)
     ledger = incremental.FileLedger(spark, new_run_dir(spark, "ingest"))
     lines = land.log_lines()

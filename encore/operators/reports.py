@@ -47,10 +47,20 @@ def table_counts(songplay: DataFrame, time: DataFrame, artist: DataFrame, users:
 
 
 def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run SQL text against the given tables, registered as temporary views by name."""
+    """Run SQL text against the given tables by name. They are temporary views only while the
+    query is resolved; the caller's own views of those names are put back."""
+    own = {v.name: spark.table(v.name) for v in spark.catalog.listTables()
+           if v.isTemporary and v.name in tables}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    try:
+        return spark.sql(query)
+    finally:
+        for name in tables:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import model
 from encore.operators.checks import null_counts
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import Warehouse, stored
 from encore.schemas import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 
 
@@ -17,7 +17,8 @@ def required_column_nulls(events: DataFrame, songs: DataFrame) -> DataFrame:
     Fact candidates are counted before the NOT NULL guard, so a violation shows up here
     instead of failing the query. A time that is not an integer counts as NULL.
     """
-    fact = model.songplay_rows(events, songs, strict=False)
+    fact = stored(model.songplay_rows(events, songs, strict=False).select(*SONGPLAY.required),
+                  "fact-candidates")
     parts = [
         null_counts(events, STAGING_EVENTS.name, STAGING_EVENTS.required),
         null_counts(songs, STAGING_SONGS.name, STAGING_SONGS.required),

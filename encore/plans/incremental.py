@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from encore.operators import dimensions, model
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import Warehouse, stored
 from encore.schemas import EVENT_COLUMNS, LOAD_ERRORS, SONGPLAY, STAGING_EVENTS
 from encore.sources import jsonload
 from encore.sources.raw import key_date
@@ -161,20 +161,29 @@ class DayPartitionedStaging:
 
     def reload_day(self, lines: DataFrame, day: _dt.date, load_time: _dt.datetime) -> None:
         """Replace the rows (and rejects) staged from files dated ``day`` with a fresh staging
-        of those files; other days are untouched. Idempotent."""
-        spark = self.wh.spark
+        of those files; other days are untouched. Idempotent. Both new parts are stored in full
+        before either is replaced, so a reload that fails on its lines changes nothing."""
         # The date in the key can be pushed to the scan; the exact test follows.
         day_lines = lines.where(F.col("file_key").contains(f"/{day:%Y/%m/%d}/")
                                 & (key_date(F.col("file_key")) == F.lit(day)))
-        view = f"_reload_{uuid.uuid4().hex[:8]}"
-        self._rows(day_lines).drop("file_date").createOrReplaceTempView(view)
-        cols = ", ".join(["`file_key`"] + [f"`{c}`" for c in EVENT_COLUMNS])
-        spark.sql(f"INSERT OVERWRITE TABLE {self.wh.fq(self.name)} "
-                  f"PARTITION (file_date = DATE'{day.isoformat()}') SELECT {cols} FROM {view}")
-        self._rejects(day_lines, load_time).drop("file_date").createOrReplaceTempView(view + "_e")
-        ecols = ", ".join(f"`{f.name}`" for f in LOAD_ERRORS.fields)
-        spark.sql(f"INSERT OVERWRITE TABLE {self.wh.fq(self.errors)} "
-                  f"PARTITION (file_date = DATE'{day.isoformat()}') SELECT {ecols} FROM {view}_e")
+        rows = stored(self._rows(day_lines), "reloaded-rows")
+        rejects = stored(self._rejects(day_lines, load_time), "reloaded-rejects")
+        self._replace_day(self.name, rows, day)
+        self._replace_day(self.errors, rejects, day)
+
+    def _replace_day(self, name: str, rows: DataFrame, day: _dt.date) -> None:
+        spark, mode = self.wh.spark, "spark.sql.sources.partitionOverwriteMode"
+        if rows.isEmpty():  # a dynamic overwrite would leave the old rows
+            spark.sql(f"INSERT OVERWRITE TABLE {self.wh.fq(name)} PARTITION "
+                      f"(file_date = DATE'{day.isoformat()}') SELECT * FROM {{rows}}",
+                      rows=rows.drop("file_date"))
+            return
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "dynamic")  # removes the old files when all new ones are written
+        try:
+            rows.write.insertInto(self.wh.fq(name), overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
 
     def staged(self) -> DataFrame:
         return self.wh.table(self.name).select(*EVENT_COLUMNS)
@@ -200,8 +209,7 @@ class LatestTable:
         nxt = f"{self.name}__next"
         self.wh.drop_table(nxt)
         best.write.saveAsTable(self.wh.fq(nxt))
-        self.wh.drop_table(self.name)
-        self.wh.spark.sql(f"ALTER TABLE {self.wh.fq(nxt)} RENAME TO {self.wh.fq(self.name)}")
+        self.wh.swap_in(self.name, nxt)
 
 
 def upsert_users(table: LatestTable, events: DataFrame) -> DataFrame:
@@ -227,8 +235,7 @@ def upsert_artists(best: LatestTable, pairs_name: str, songs_with_source: DataFr
     nxt = f"{pairs_name}__next"
     wh.drop_table(nxt)
     pairs.distinct().write.saveAsTable(wh.fq(nxt))
-    wh.drop_table(pairs_name)
-    wh.spark.sql(f"ALTER TABLE {wh.fq(nxt)} RENAME TO {wh.fq(pairs_name)}")
+    wh.swap_in(pairs_name, nxt)
     return dimensions.latest_artists(best.current(), wh.table(pairs_name))
 
 

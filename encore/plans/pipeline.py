@@ -80,7 +80,7 @@ def rebuild_model(wh: Warehouse) -> DataFrame:
     written[ARTIST.name] = wh.write_next(ARTIST, model.build_artist(songs))
     written[TIME.name] = wh.write_next(TIME, model.build_time(wh.table(written[SONGPLAY.name])))
     for spec in MODEL_TABLES:
-        wh.swap_in(spec, written[spec.name])
+        wh.swap_in(spec.name, written[spec.name])
     return wh.row_counts(MODEL_ORDER)
 
 

@@ -49,14 +49,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 class Warehouse:
     """A catalog database holding the seven tables and the load-error log."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None,
-                 buckets: int = 8, range_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None,
+                 database: str | None = None, buckets: int = 8,
+                 range_partitions: int | None = None):
+        """Creates the database at ``location``; without one, ``database`` exists already."""
         self.spark = spark
-        self.location = location.rstrip("/")
         self.db = database or f"encore_{uuid.uuid4().hex[:12]}"
         self.buckets = buckets
         self.range_partitions = range_partitions
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{self.location}'")
+        if location:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{location.rstrip('/')}'")
 
     # -- naming --------------------------------------------------------------------------------
     def fq(self, name: str) -> str:
@@ -100,9 +102,12 @@ class Warehouse:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         df = guard_not_null(df.select(*cols), spec.name, spec.required)
         if spec.layer != STAGING:
-            key = spec.sort_key
-            df = (df.repartitionByRange(self.range_partitions, key) if self.range_partitions
-                  else df.repartitionByRange(key)).sortWithinPartitions(key)
+            ranges, key = [spec.sort_key], spec.sort_key
+            if key != "songplay_id":  # rows of one user or artist can then lie in several files
+                df = df.withColumn("_spread", F.monotonically_increasing_id())
+                ranges.append("_spread")
+            df = (df.repartitionByRange(self.range_partitions, *ranges) if self.range_partitions
+                  else df.repartitionByRange(*ranges)).sortWithinPartitions(key).drop("_spread")
         return df
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
@@ -123,10 +128,15 @@ class Warehouse:
         self._shaped(spec, df).write.insertInto(self.fq(nxt))
         return nxt
 
-    def swap_in(self, spec: TableSpec, nxt: str) -> None:
-        """Make the side table the current one."""
-        self.drop_table(spec.name)
-        self.spark.sql(f"ALTER TABLE {self.fq(nxt)} RENAME TO {self.fq(spec.name)}")
+    def swap_in(self, name: str, nxt: str) -> None:
+        """Make the side table ``nxt`` the current table ``name``. The former one is kept as
+        ``<name>__old`` until the new one has its place, so a stop in between loses neither."""
+        old = f"{name}__old"
+        if self.exists(name):
+            self.drop_table(old)
+            self.spark.sql(f"ALTER TABLE {self.fq(name)} RENAME TO {self.fq(old)}")
+        self.spark.sql(f"ALTER TABLE {self.fq(nxt)} RENAME TO {self.fq(name)}")
+        self.drop_table(old)
 
     def max_value(self, name: str, column: str) -> int | None:
         row = self.table(name).agg(F.max(column).alias("m")).first()

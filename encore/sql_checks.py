@@ -24,9 +24,6 @@ ORACLE_SQL: dict[str, str] = {
     "build_artist": M.BUILD_ARTIST_SQL,
     "build_time": M.BUILD_TIME_SQL,
     "build_time_distinct": M.BUILD_TIME_DISTINCT_SQL,
-    "song_play_report": M.SONG_PLAY_REPORT_SQL,
-    "analytic_checks": M.SONG_PLAY_REPORT_SQL,
-    "table_counts": M.TABLE_COUNTS_SQL,
     "full_refresh": M.FULL_REFRESH_SQL,
     "run_etl": M.FULL_REFRESH_SQL,
     "etl_rerun_counts": M.ETL_RERUN_COUNTS_SQL,
