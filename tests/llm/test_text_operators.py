@@ -93,6 +93,22 @@ def test_importance(spark, docs, none):
     assert importance.resample(docs, none.select("text")).filter("kept = true").count() == 12
 
 
+def test_importance_drops_long_texts_with_a_few_unwanted_words(spark):
+    # "vile" and "nasty" are the made-up unwanted words; half of the texts with them have labels.
+    texts = [words(i, 300) for i in range(400)]
+    for i in range(300, 400):
+        texts[i][i % 300] = "vile"
+        texts[i][(i * 7) % 290 + 5] = "nasty"
+    table = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(400, None), (401, "")]
+    labels = [(i, 1, int(i >= 300)) for i in range(0, 400, 2)] + [(None, None, None), (0, 1, None)]
+    got = importance.resample_by_labels(
+        spark.createDataFrame(table, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    dropped = {r.doc_id for r in got.filter("NOT kept").collect()}
+    assert len(dropped & set(range(300, 400))) >= 95
+    assert len(dropped - set(range(300, 400))) <= 5
+
+
 def whole_ids(text, end):
     tokenizer = bpe.encoder(bpe.default_file())._tokenizer
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
