@@ -43,6 +43,9 @@ class Landing:
     def mappings(self) -> DataFrame:
         return raw.read_mappings(self.spark, raw.table_path(self.data_dir, "json_mappings"))
 
+    def mobile_lines(self) -> DataFrame:
+        return raw.read_lines_table(self.spark, raw.table_path(self.data_dir, "mobile_lines"))
+
     def events(self) -> DataFrame:
         return jsonload.stage_events(self.log_lines(), quarantine=True)
 
@@ -224,6 +227,22 @@ def model_invariants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.model_invariants(_refreshed(spark, data_dir, "audit"))
 
 
+def compare_warehouses(spark: SparkSession, data_dir: str,
+                       databases: tuple[str, str] | None = None) -> DataFrame:
+    """Row differences between two stored warehouses, those in ``databases``. By default two are
+    refreshed first that differ in the catalog's path mapping, to show what the mapping changes."""
+    from encore.plans import audit, pipeline
+    if not databases:
+        land, made = Landing(spark, data_dir), []
+        for mapping in ("song_paths_legacy", "song_paths"):
+            wh = _warehouse(spark, "compare")
+            pipeline.full_refresh(wh, land.log_lines(), land.song_lines(), DEFAULT_LOAD_TIME,
+                                  song_paths=raw.mapping_paths(land.mappings(), mapping))
+            made.append(wh.db)
+        databases = tuple(made)
+    return audit.compare_warehouses(*[Warehouse(spark, database=db) for db in databases])
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.plans import audit
     land = Landing(spark, data_dir)
@@ -343,6 +362,29 @@ def user_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_level_changes(stored(events, "levels"))
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by number of plays (steps of 5) and length (steps of 15 minutes)."""
+    from encore.operators import activity
+    return activity.session_length_distribution(session_summary(spark, data_dir))
+
+
+def skipped_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs that listeners of the app or the mobile player left within 30 seconds."""
+    from encore.operators import activity
+    land = Landing(spark, data_dir)
+    return activity.skipped_songs(jsonload.stage_events(
+        land.log_lines().unionByName(land.mobile_lines()), quarantine=True))
+
+
+def build_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each user's name, gender and level, as a stored table."""
+    from encore.operators import activity
+    states = stored(activity.user_states(Landing(spark, data_dir).events()), "user-states")
+    wh = _warehouse(spark, "users-history")
+    activity.users_history(states).write.saveAsTable(wh.fq("users_history"))
+    return wh.table("users_history")
+
+
 # -- quality -----------------------------------------------------------------------------------
 
 def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,77 @@ def listener_retention_weekly(songplay: DataFrame) -> DataFrame:
     return (j.groupBy("cohort_week",
                       (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
             .agg(F.count(F.lit(1)).alias("listeners")))
+
+
+def session_length_distribution(sessions: DataFrame, plays_width: int = 5,
+                                minutes_width: int = 15) -> DataFrame:
+    """Sessions of :func:`session_summary` by number of plays and by minutes from the first to the
+    last event. A bucket is named by its least value; an exact bound belongs to the upper bucket."""
+    seconds = F.timestamp_diff("SECOND", F.col("first_event"), F.col("last_event"))
+
+    def bucket(value, width):
+        return (F.floor(value / F.lit(width))).cast("bigint")
+
+    return (sessions.groupBy((bucket(F.col("plays"), plays_width) * plays_width).alias("plays_from"),
+                             (bucket(seconds, 60 * minutes_width) * minutes_width)
+                             .alias("minutes_from"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def skipped_songs(events: DataFrame, within_ms: int = 30_000,
+                  slice_ms: int = 3_600_000) -> DataFrame:
+    """Per song: its plays, and those left for another play of the session within ``within_ms``.
+
+    Repeated plays count once, plays at the same time don't skip each other, and a play without a
+    session is never skipped. Songs that nobody skipped are left out.
+
+    Sessions are looked at in slices of time, so that an endless one spreads over many tasks. The
+    plays at the start of a slice are also shown to the slice before it, whose last plays they may
+    end. One shuffle serves both the removal of repeats and the look ahead.
+    """
+    t = F.col("_t")
+    slices = F.when(F.pmod(t, F.lit(slice_ms)) < within_ms, F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.lit(0)))
+    key = ["userId", "sessionId", "_slice"]
+    plays = (events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull())
+             .select("userId", "sessionId", "artist", "song", ts_as_long(F.col("ts")).alias("_t"))
+             .select("*", F.explode(slices).alias("_ahead"))
+             .withColumn("_slice", F.floor(t / F.lit(slice_ms)) - F.col("_ahead"))
+             .repartition(*key).distinct())
+    later = Window.partitionBy(*key).orderBy("_t").rangeBetween(1, within_ms)
+    skipped = F.col("sessionId").isNotNull() & (F.count(F.lit(1)).over(later) > 0)
+    return (plays.withColumn("_skipped", skipped).where("_ahead = 0").groupBy("artist", "song")
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_if("_skipped").alias("skips"))
+            .where("skips > 0"))
+
+
+def user_states(events: DataFrame) -> DataFrame:
+    """Each user's attributes at each moment with an event. Of events at the same moment, the one
+    with the greatest level, then first name, last name and gender counts."""
+    state = F.struct("level", F.col("firstName").alias("first_name"),
+                     F.col("lastName").alias("last_name"), "gender")
+    return (events.where(F.col("userId") != "")
+            .groupBy(F.col("userId").alias("user_id"), ts_as_long(F.col("ts")).alias("at_ms"))
+            .agg(F.max(state).alias("state"), F.min("ts").alias("ts")))
+
+
+def users_history(states: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """One row per period in which a user's attributes stayed the same, numbered in time order.
+
+    ``states`` is :func:`user_states`, best stored, as it is read twice. As with level changes,
+    states are compared within buckets of time, and a bucket's first state with the last one of the
+    user's bucket before it. Only changes are then ordered by user.
+    """
+    s = states.withColumn("_b", F.floor(F.col("at_ms") / F.lit(bucket_ms)))
+    last = s.groupBy("user_id", "_b").agg(F.max_by("state", "at_ms").alias("_last"))
+    carry = last.select("user_id", "_b", F.lag("_last").over(
+        Window.partitionBy("user_id").orderBy("_b")).alias("_carry"))
+    w = Window.partitionBy("user_id", "_b").orderBy("at_ms")
+    changes = (s.withColumn("_before", F.lag("state").over(w)).join(carry, ["user_id", "_b"])
+               .where(~F.col("state").eqNullSafe(F.coalesce("_before", "_carry")))
+               .withColumn("valid_from", epoch_ms_to_timestamp(F.col("ts"))))
+    by_user = Window.partitionBy("user_id").orderBy("at_ms")
+    return changes.select(
+        "user_id", F.row_number().over(by_user).alias("version"), "state.first_name",
+        "state.last_name", "state.gender", "state.level", "valid_from",
+        F.lead("valid_from").over(by_user).alias("valid_to"))

@@ -27,6 +27,13 @@ SELECT userId AS user_id, sessionId AS session_id, min({_START}) AS first_event,
        max({_START}) AS last_event, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM staged_events WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY 1, 2"""
 
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""{_M}, sessions AS (
+  SELECT count(*) FILTER (WHERE page = 'NextSong') AS plays,
+         date_diff('second', min({_START}), max({_START})) AS seconds
+  FROM staged_events WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY userId, sessionId)
+SELECT plays - plays % 5 AS plays_from, seconds // 900 * 15 AS minutes_from, count(*) AS sessions
+FROM sessions GROUP BY 1, 2"""
+
 USER_ACTIVITY_SPAN_SQL = f"""{_M}
 SELECT userId AS user_id, min({_START}) AS first_seen, max({_START}) AS last_seen, count(*) AS events,
        count(*) FILTER (WHERE page = 'NextSong') AS plays, count(DISTINCT CAST({_START} AS DATE)) AS active_days

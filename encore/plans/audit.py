@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import model
 from encore.operators.checks import null_counts
 from encore.plans.warehouse import Warehouse, stored
-from encore.schemas import ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from encore.schemas import (ALL_TABLES, ARTIST, SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME,
+                            USERS)
 
 
 def required_column_nulls(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -69,3 +72,22 @@ def model_invariants(wh: Warehouse) -> DataFrame:
     return wide.select(F.inline(checks)).select(
         "check_name", F.col("actual").cast("bigint"), F.col("expected").cast("bigint"),
         (F.col("actual") == F.col("expected")).alias("passed"))
+
+
+def compare_warehouses(a: Warehouse, b: Warehouse) -> DataFrame:
+    """Per table: its rows in two stored warehouses, and the rows of each without a counterpart in
+    the other. Counterparts are equal in every column but the surrogate id, and repeats count.
+    Copies are added up before the shuffle; neither warehouse is written to."""
+    parts = []
+    for spec in ALL_TABLES:
+        columns = [f.name for f in spec.schema.fields if f.name != "songplay_id"]
+        sides = [wh.table(spec.name).select(*columns, F.lit(x).alias("_a"), F.lit(1 - x).alias("_b"))
+                 for wh, x in ((a, 1), (b, 0))]
+        rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(
+            F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+        more = F.col("_a") - F.col("_b")
+        parts.append(rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+            ("rows_a", F.col("_a")), ("rows_b", F.col("_b")),
+            ("only_a", F.greatest(more, F.lit(0))), ("only_b", F.greatest(-more, F.lit(0))))])
+            .select(F.lit(spec.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

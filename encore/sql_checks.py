@@ -38,6 +38,7 @@ ORACLE_SQL: dict[str, str] = {
     "top_locations": A.TOP_LOCATIONS_SQL,
     "page_views_daily": A.PAGE_VIEWS_DAILY_SQL,
     "session_summary": A.SESSION_SUMMARY_SQL,
+    "session_length_distribution": A.SESSION_LENGTH_DISTRIBUTION_SQL,
     "user_activity_span": A.USER_ACTIVITY_SPAN_SQL,
     "user_level_changes": A.USER_LEVEL_CHANGES_SQL,
     "artist_catalog_summary": A.ARTIST_CATALOG_SUMMARY_SQL,
