@@ -1,12 +1,15 @@
 """Balanced sharding by label propagation: linked documents meet in one shard, sizes stay even.
 
-Documents with equal texts are linked. They start in shards dealt out by hash. In each round, a
-Spark aggregation counts every group's documents by shard, and a join lets each linked document
-move to the shard where most of its neighbours are, if there are more of them than where it is and
-the shard has room: a shard takes no more linked documents than its quota of all rows. Documents
-without links make room. At last shards are evened out exactly, unlinked documents first, so row
-counts differ by one at most, even if one group is larger than a shard. Everything runs as Spark
-expressions; the driver sees one number per shard.
+Documents with equal texts are linked. They start with shards dealt out by hash as their labels, and
+take on the label that most of their neighbours have. As copies of a text are all neighbours of each
+other, they agree at once, and no further round would change a label.
+
+Then the shards are balanced. A group stays in the shard of its label while that has room, and else
+moves as a whole to one that has. Only a group that fits into no shard is cut, into as few parts as
+the room allows. The largest groups are placed first and documents without links fill the rest, so
+row counts differ by one at most, even if one group is larger than a shard. Small groups move in
+bundles, so that the driver places at most about ``2 * ITEMS`` groups and bundles, whatever the
+input. Everything else runs as Spark expressions.
 
 A null text is empty, with size 1. Rows are documents of their own, also with a null or repeated
 id. An empty table gives an empty result.
@@ -14,21 +17,17 @@ id. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.frames import dense_number, stored
 
-ROUNDS = 3
-
-
-def _chance(seed: int):
-    """A number from 0 to 1 that depends on the row and the seed."""
-    return F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+ITEMS = 10_000
 
 
-def assign_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text",
-                  rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id",
+                  text: str = "text") -> DataFrame:
     """Rows doc_id, size, text_crc32, shard and slot (0, 1, 2... within the shard)."""
     body = F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8")
     nodes = stored(docs.select(
@@ -36,65 +35,66 @@ def assign_shards(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", text
         .alias("size"), F.crc32(body).alias("text_crc32"), F.unhex(F.md5(body)).alias("link"),
         F.monotonically_increasing_id().alias("row")), "shard-nodes")
     total = nodes.count()
-    groups = nodes.groupBy("link").agg(F.count("*").alias("members")).filter("members > 1")
     first = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    linked = stored(nodes.join(groups, "link", "left_semi")
-                    .select("row", "link", first.alias("shard")), "shard-links")
-    for k in range(rounds):
-        counts = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        room = [max(0, total // shards - counts.get(s, 0)) for s in range(shards)]
-        by_shard = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        open_ = F.col("shard").isin([s for s in range(shards) if room[s]])
-        best = by_shard.groupBy("link").agg(
-            F.max_by(F.struct("shard", "n"), F.when(open_, F.struct(
-                "n", F.xxhash64("link", "shard")))).alias("best"))
-        wish = (linked.join(by_shard, ["link", "shard"]).join(best, "link")
-                .select("row", "link", "shard", F.when(
-                    (F.col("best.n") > F.col("n")) | (F.col("best.n") == F.col("n"))
-                    & (F.xxhash64("link", F.col("best.shard")) > F.xxhash64("link", "shard")),
-                    F.col("best.shard")).alias("to")))
-        wish = stored(wish, "shard-wishes")
-        wanted = {r["to"]: r["count"]
-                  for r in wish.filter("to IS NOT NULL").groupBy("to").count().collect()}
-        if not wanted:
-            break
-        share = F.create_map(*[F.lit(x) for s in wanted for x in (s, room[s] / wanted[s])])
-        linked = wish.select("row", "link", F.when(
-            F.col("to").isNotNull() & (_chance(k) < share[F.col("to")]), F.col("to"))
-            .otherwise(F.col("shard")).alias("shard"))
-    linked = linked.select("row", F.col("shard").alias("own"))
-    placed = nodes.join(linked, "row", "left").select(
-        "doc_id", "size", "text_crc32", "row", F.coalesce("own", first).alias("shard"),
-        F.when(F.col("own").isNull(), 1).otherwise(0).alias("free"))
-    return _even_out(placed, total, shards)
+    groups = (nodes.groupBy("link", first.alias("label")).agg(F.count("*").alias("n"))
+              .groupBy("link").agg(F.sum("n").alias("members"), F.max_by("label", F.struct(
+                  "n", F.xxhash64("link", "label"))).alias("label")).filter("members > 1"))
+    bundle = F.pmod(F.xxhash64("link"), F.lit(ITEMS // shards + 1)) * shards + F.col("label")
+    groups = stored(groups.withColumn("item", F.when(
+        F.col("members") > total // ITEMS, F.xxhash64("link")).otherwise(bundle)), "shard-groups")
+    items = groups.groupBy("item").agg(F.sum("members").alias("n"), F.min("label").alias("label"))
+    places, spans = _fill([tuple(r) for r in items.collect()],
+                          [total // shards + (s < total % shards) for s in range(shards)])
+    places = docs.sparkSession.createDataFrame(pa.table(
+        {"item": pa.array(list(places), pa.int64()),
+         "place": pa.array(list(places.values()), pa.int32())}))
+    placed = nodes.join(groups.join(F.broadcast(places), "item").select("link", "place"),
+                        "link", "left")
+    place = F.coalesce("place", F.lit(shards))
+    # Rows of one group follow each other where a bundle is cut.
+    turn = F.when(place > shards, F.pmod(F.xxhash64("link"), F.lit(1000))).otherwise(0)
+    placed = stored(placed.select("doc_id", "size", "text_crc32", "row", place.alias("place"),
+                                  turn.cast("int").alias("turn")), "shard-places")
+    numbered = dense_number(placed, "nth", ["place"], F.col("turn"), chunk_rows=5_000)
+    shard = slot = F.lit(None)
+    for at, start, n, to, to_slot in spans:
+        here = (F.col("place") == at) & F.col("nth").between(start, start + n - 1)
+        shard = F.when(here, to).otherwise(shard)
+        slot = F.when(here, F.col("nth") - start + to_slot).otherwise(slot)
+    return numbered.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"),
+                           slot.cast("bigint").alias("slot"))
 
 
-def _even_out(placed: DataFrame, total: int, shards: int) -> DataFrame:
-    """Numbers the rows of each shard, linked ones first, and gives the rows beyond a shard's
-    quota the open slots of other shards."""
-    numbered = stored(dense_number(stored(placed, "shard-labels"), "slot", ["shard"],
-                                   F.col("free")), "shard-slots")
-    counts = {r["shard"]: r["count"] for r in numbered.groupBy("shard").count().collect()}
-    quota = [total // shards + (s < total % shards) for s in range(shards)]
-    shard, slot, surplus, opened = F.col("shard"), F.col("slot"), F.lit(None), 0
-    before = 0
-    for s in range(shards):
-        more = counts.get(s, 0) - quota[s]
-        if more > 0:
-            surplus = F.when((shard == s) & (slot >= quota[s]),
-                             slot - quota[s] + before).otherwise(surplus)
-            before += more
-    new_shard, new_slot = shard, slot
-    for s in range(shards):
-        fewer = quota[s] - counts.get(s, 0)
-        if fewer > 0:
-            here = F.col("surplus").between(opened, opened + fewer - 1)
-            new_shard = F.when(here, F.lit(s)).otherwise(new_shard)
-            new_slot = F.when(here, F.col("surplus") - opened + counts.get(s, 0)).otherwise(new_slot)
-            opened += fewer
-    return numbered.withColumn("surplus", surplus.cast("bigint")).select(
-        "doc_id", "size", "text_crc32", new_shard.cast("int").alias("shard"),
-        new_slot.cast("bigint").alias("slot"))
+def _fill(items: list[tuple[int, int, int]], quota: list[int]) -> tuple[dict[int, int], list]:
+    """Places items (item, rows, label) in shards that take ``quota`` rows. Returns the place of each
+    item, and spans (place, start, rows, shard, slot) that lead from the rows of a place to slots.
+    Places below the number of shards are the shards, the next one holds all documents without
+    links, and each item that has to be cut has a place of its own."""
+    shards, room = range(len(quota)), list(quota)
+    places, parts = {}, []
+    for item, n, label in sorted(items, key=lambda x: (-x[1], x[0])):
+        fitting = [s for s in shards if room[s] >= n]
+        if fitting:
+            places[item] = label if room[label] >= n else min(fitting, key=room.__getitem__)
+            room[places[item]] -= n
+            continue
+        places[item], start = len(quota) + 1 + len({p[0] for p in parts}), 0
+        while start < n:
+            to = max(shards, key=room.__getitem__)
+            part = min(room[to], n - start)
+            parts.append((places[item], start, part, to))
+            room[to] -= part
+            start += part
+    start = 0
+    for s in shards:
+        parts.append((len(quota), start, room[s], s))
+        start += room[s]
+    slots = [quota[s] - sum(p[2] for p in parts if p[3] == s) for s in shards]
+    spans = [(s, 0, slots[s], s, 0) for s in shards]
+    for place, start, n, to in parts:
+        spans.append((place, start, n, to, slots[to]))
+        slots[to] += n
+    return places, [x for x in spans if x[2]]
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,25 @@ def test_shards_are_even_and_keep_copies_together(spark, none):
     assert sharding.assign_shards(none).count() == 0
 
 
+def test_shards_split_only_groups_that_fit_into_none(spark):
+    def shards_by_text(texts):
+        got = sharding.assign_shards(spark.createDataFrame(
+            list(enumerate(texts)), "doc_id long, text string")).collect()
+        sizes = Counter(r.shard for r in got)
+        assert len(got) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+        assert len({(r.shard, r.slot) for r in got}) == len(texts)
+        found = {}
+        for r in got:
+            found.setdefault(texts[r.doc_id], set()).add(r.shard)
+        return found
+
+    pairs = [f"pair {i // 2}" for i in range(240)]
+    found = shards_by_text(["large"] * 800 + pairs + [f"single {i}" for i in range(1360)])
+    assert len(found.pop("large")) == 3 and {len(x) for x in found.values()} == {1}
+    found = shards_by_text([f"pair {i // 2}" for i in range(2400)])  # no other rows make room
+    assert {len(x) for x in found.values()} == {1}
+
+
 def test_preferences_share_the_common_prefix(spark):
     # Made-up turns.
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (2, 0, None, None)]
