@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.frames import stored, with_text_columns
+from encore.llm.near_dedup import near_copies
 from encore.llm.words import ngrams, split_words, text_slices
 
 BUCKETS = 1 << 20
@@ -61,15 +62,12 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def one_of_near_copies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One text of each group that shares its smallest two-word hash, as near copies mostly do."""
-    def smallest(texts: pa.Array) -> list:
-        out = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
-        np.minimum.at(out, *ngrams(split_words(texts), 2, short=True))
-        return [out.view(np.int64)]
-
-    return (with_text_columns(docs.select(F.col(f"`{text}`").alias("text")), "text", "copy long",
-                              smallest)
-            .groupBy("copy").agg(F.min("text").alias(text)).select(text))
+    """One text of each group of near copies, by runs of two words as the models count them."""
+    texts = stored(docs.select(F.col(f"`{text}`").alias("text")).distinct()
+                   .withColumn("id", F.xxhash64("text")), "labelled")
+    copies = near_copies(texts, words=2, doc_id="id").filter("NOT kept").select(
+        F.col("doc_id").alias("id"))
+    return texts.join(copies, "id", "left_anti").select(F.col("text").alias(text))
 
 
 def bucket_counts(docs: DataFrame, text: str = "text", find=_buckets) -> np.ndarray:

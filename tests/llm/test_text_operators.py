@@ -109,6 +109,15 @@ def test_importance_drops_long_texts_with_a_few_unwanted_words(spark):
     assert len(dropped - set(range(300, 400))) <= 5
 
 
+def test_only_near_copies_count_as_one_text(spark):
+    shared = " ".join(f"shared{i}" for i in range(10))
+    texts = [f"{shared} {' '.join(words(i, 30))}" for i in range(100)]
+    copies = [" ".join([*words(100, 60)[:i], "changed", *words(100, 60)[i:]]) for i in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts + copies], "text string")
+    got = {r.text for r in importance.one_of_near_copies(table).collect()}
+    assert got >= set(texts) and len(got) == 101
+
+
 def whole_ids(text, end):
     tokenizer = bpe.encoder(bpe.default_file())._tokenizer
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
