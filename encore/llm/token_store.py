@@ -30,6 +30,7 @@ from encore.plans.warehouse import new_run_dir
 BLOCK_IDS = 1 << 20
 SCHEMA = ("shard int, block int, before long, doc_ids array<long>, n_tokens long, width int, "
           "ids binary, low_bits int, low binary, high binary")
+READ = "doc_id long, start long, n_tokens long, ids binary"
 ARROW = pa.schema([
     ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("width", pa.int32()),
@@ -71,15 +72,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
      .mapInArrow(encode, SCHEMA).write.parquet(path))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored document: doc_id, start (ids of all documents before it), n_tokens and
-    ids (binary, little-endian unsigned 32-bit)."""
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a store with ``shard_start``, the ids in all shards before theirs."""
     blocks = spark.read.schema(SCHEMA).parquet(path)
     # One row for each task that wrote the store, so it can be broadcast however long the texts are.
     shards = (blocks.groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
               .select("shard", F.coalesce(F.sum("_n").over(
                   Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)),
                   F.lit(0)).alias("shard_start")))
+    return blocks.join(F.broadcast(shards), "shard")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """One row per stored document: doc_id, start (ids of all documents before it), n_tokens and
+    ids (binary, little-endian unsigned 32-bit)."""
 
     def decode(batches):
         for batch in batches:
@@ -93,8 +99,34 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return blocks.join(F.broadcast(shards), "shard").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids binary")
+    return _blocks(spark, path).mapInArrow(decode, READ)
+
+
+def find_tokens(spark: SparkSession, path: str, wanted: DataFrame,
+                doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``read_tokens`` for the document ids in ``wanted``. Only blocks that hold one of
+    them are opened, and the bounds of each document are selected from the coded ends."""
+    blocks = _blocks(spark, path)
+    wanted = wanted.select(F.col(f"`{doc_id}`").cast("bigint").alias("wanted"))
+    picks = (blocks.select("shard", "block", F.posexplode("doc_ids").alias("at", "found"))
+             .join(wanted, F.col("found").eqNullSafe(F.col("wanted")), "left_semi")
+             .groupBy("shard", "block").agg(F.sort_array(F.collect_list("at")).alias("picks")))
+
+    def decode(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                ends = EliasFano(len(r["doc_ids"]), r["low_bits"], r["low"], r["high"])
+                ids = np.frombuffer(r["ids"], f"<u{r['width']}")
+                first = r["shard_start"] + r["before"]
+                bounds = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in r["picks"]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["doc_ids"][i] for i in r["picks"]], pa.int64()),
+                     pa.array([first + a for a, _ in bounds], pa.int64()),
+                     pa.array([b - a for a, b in bounds], pa.int64()),
+                     pa.array([ids[a:b].astype("<u4").tobytes() for a, b in bounds], pa.binary())],
+                    names=["doc_id", "start", "n_tokens", "ids"])
+
+    return blocks.join(picks, ["shard", "block"]).mapInArrow(decode, READ)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,20 @@ def test_token_store_round_trip(spark, docs):
         start += len(ids)
 
 
+def test_token_store_finds_single_documents(spark, docs, monkeypatch):
+    monkeypatch.setattr(token_store, "BLOCK_IDS", 100)
+    path = new_run_dir(spark, "tokens")
+    repeated = docs.unionAll(docs.filter("doc_id IN (3, 4)")).unionAll(
+        docs.filter("doc_id = 7").withColumn("doc_id", F.lit(None).cast("long")))
+    token_store.write_tokens(repeated, path, bpe.default_file())
+    wanted = spark.createDataFrame([(1,), (3,), (3,), (8,), (12,), (99,), (None,)], "doc_id long")
+    got = token_store.find_tokens(spark, path, wanted).collect()
+    every = token_store.read_tokens(spark, path).collect()
+    assert sorted(got, key=lambda r: r.start) == sorted(
+        (r for r in every if r.doc_id in (1, 3, 8, 12, None)), key=lambda r: r.start)
+    assert len(got) == 6
+
+
 def test_elias_fano():
     values = np.cumsum(np.random.default_rng(0).integers(0, 3000, 5000))
     coded = EliasFano.of(values)
