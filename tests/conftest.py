@@ -29,12 +29,3 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
-
-
-def lines_df(spark, rows):
-    """A raw-lines frame from (file_key, line) pairs, numbered per file."""
-    out, counters = [], {}
-    for key, line in rows:
-        counters[key] = counters.get(key, 0) + 1
-        out.append((key, counters[key], line))
-    return spark.createDataFrame(out, "file_key string, line_no int, line string")

@@ -1,6 +1,7 @@
 import datetime as dt
 
-from conftest import lines_df
+
+from golden import lines_df
 
 from encore.sources import explore
 

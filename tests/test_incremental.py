@@ -1,8 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import lines_df
-from golden import event_line, song_line
+from golden import event_line, lines_df, song_line
 from pyspark.sql import functions as F
 
 from encore.operators import dimensions

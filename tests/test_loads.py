@@ -1,6 +1,5 @@
 import pytest
-from conftest import lines_df
-from golden import event_line, song_line
+from golden import event_line, lines_df, song_line
 
 from encore.operators import model
 from encore.schemas import STAGING_EVENTS, STAGING_SONGS

@@ -2,8 +2,7 @@ import contextlib
 import datetime as dt
 import io
 
-from conftest import lines_df
-from golden import event_rows, song_rows
+from golden import event_rows, lines_df, song_rows
 
 from encore.operators import model, reports
 from encore.sources import jsonload

@@ -4,8 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from conftest import lines_df
-from golden import event_line
+from golden import event_line, lines_df
 from pyspark.sql import functions as F
 
 from encore import jobs
