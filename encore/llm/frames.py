@@ -12,33 +12,61 @@ from pyspark.sql import types as T
 from encore.llm.words import text_slices
 from encore.plans.warehouse import stored
 
-__all__ = ["dense_number", "stored", "with_text_columns"]
+__all__ = ["dense_number", "free_name", "stored", "text_columns", "text_function",
+           "with_text_columns"]
+
+
+def text_function(fields: str, compute: Callable[[pa.Array], list]) -> Callable[[Column], Column]:
+    """A function of a text column that gives a struct of ``fields`` (a DDL string). ``compute`` makes
+    them from a few megabytes of text at a time. Only the text goes to Python, and only the fields
+    come back."""
+    schema = T.StructType.fromDDL(fields)
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [part for _, part in text_slices(texts)] or [texts]
+        return pa.concat_arrays([pa.StructArray.from_arrays(
+            [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part)],
+            names=schema.names) for part in parts])
+
+    # Otherwise a filter on a field would run the function a second time.
+    return F.arrow_udf(run, schema).asNondeterministic()
 
 
 def with_text_columns(df: DataFrame, text: str, fields: str,
                       compute: Callable[[pa.Array], list]) -> DataFrame:
-    """All columns of ``df`` and those of ``fields`` (a DDL string), which ``compute`` makes from
-    a few megabytes of the text column at a time. A column that has the name of a new one is
-    replaced, as with ``withColumn``."""
-    new = T.StructType.fromDDL(fields)
-    names = {f.name.lower() for f in new}
+    """All columns of ``df`` and the fields of a ``text_function``. A column that has the name of a
+    new one is replaced, as with ``withColumn``."""
+    names = {f.name.lower() for f in T.StructType.fromDDL(fields)}
     old = [c for c in df.columns if c.lower() not in names]
-    source = "_text"
-    while source in df.columns:
-        source += "_"
-    schema = T.StructType([df.schema[c] for c in old] + list(new))
+    new = free_name(df)
+    made = text_function(fields, compute)(F.col(f"`{text}`")).alias(new)
+    return df.select("*", made).select(*[F.col(f"`{c}`") for c in old], f"{new}.*")
+
+
+def text_columns(df: DataFrame, text: str, fields: str,
+                 compute: Callable[[pa.Array], list]) -> DataFrame:
+    """Like ``with_text_columns``, but without the text. Results leave as soon as they are made, so
+    they may be as large as the texts."""
+    old = [c for c in df.columns if c != text]
+    schema = T.StructType([df.schema[c] for c in old] + list(T.StructType.fromDDL(fields)))
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(len(old))
-            for at, part in text_slices(texts):
+            for at, part in text_slices(batch.column(len(old))):
                 cols = [batch.column(i).slice(at, len(part)) for i in range(len(old))]
                 yield pa.RecordBatch.from_arrays(
                     cols + [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part)],
                     names=schema.names)
 
-    return df.select(*[F.col(f"`{c}`") for c in old],
-                     F.col(f"`{text}`").alias(source)).mapInArrow(run, schema)
+    return df.select(*[F.col(f"`{c}`") for c in [*old, text]]).mapInArrow(run, schema)
+
+
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    name = "_made"
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
 
 
 def dense_number(df: DataFrame, name: str, groups: list[str], order: Column | None = None,

@@ -193,8 +193,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, which: str, most: int = L
 
 def resample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``resample`` towards what is labelled good, and away from what is labelled toxic."""
-    return resample(docs, labelled_texts(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0"),
-                    labelled_texts(docs, labels, "toxic = 1"))
+    return resample(docs, *labelled_kinds(docs, labels))
+
+
+def labelled_kinds(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts labelled good, and texts labelled toxic."""
+    return (labelled_texts(docs, labels, "quality = 1 AND coalesce(toxic, 0) = 0"),
+            labelled_texts(docs, labels, "toxic = 1"))
 
 
 def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,4 +211,7 @@ def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: the documents that importance resampling keeps."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return resample_by_labels(docs, labels).filter("kept").select(*docs.columns)
+    # Own names for the other columns, which may be called like those of ``resample``.
+    named = docs.toDF(*["text" if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)])
+    kept = resample(named, *labelled_kinds(docs, labels)).filter("kept")
+    return kept.select(*named.columns).toDF(*docs.columns)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
-from encore.llm.frames import stored, with_text_columns
+from encore.llm.frames import stored, text_columns
 from encore.llm.setsketch import REGISTERS, band_keys, joint_jaccard, sketch
 from encore.llm.words import mix, ngrams, split_words
 
@@ -61,8 +61,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
         registers = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(
             (np.arange(len(texts) + 1, dtype=np.int32) * size).tobytes()), pa.py_buffer(rows)])
         return [n.astype(np.int64), *digests, registers]
-    return with_text_columns(docs, "text", "n long, set_a long, set_b long, registers binary",
-                             run).drop("text")
+    return text_columns(docs, "text", "n long, set_a long, set_b long, registers binary", run)
 
 
 def _registers(column: pa.Array) -> np.ndarray:
@@ -208,9 +207,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                          pa.array(hashes.view(np.int64)))]
 
-    shingles = stored(with_text_columns(docs.join(ids, "id", "left_semi"), "text",
-                                        "shingles array<long>", shingle_list).drop("text"),
-                      "shingles")
+    shingles = stored(text_columns(docs.join(ids, "id", "left_semi"), "text",
+                                   "shingles array<long>", shingle_list), "shingles")
     stars = members.join(hubs, ["key", "band"]).filter("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     links = stored(_confirmed(_likely(stars, sets, least), shingles, percent), "links")

@@ -103,8 +103,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
         for batch in batches:
             for at in range(0, batch.num_rows, LOT):
                 part = batch.slice(at, LOT)
-                for name, text_ in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    held[seen] = (name, encoder.encode(text_, end_id))
+                for name, ids in zip(part.column(0).to_pylist(),
+                                     encoder.encode(part.column(1), end_id)):
+                    held[seen] = (name, ids)
                     pieces.append((len(held[seen][1]) // 4, seen, 0))
                     seen += 1
                 windows, pieces = pack(pieces, tiers)

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.llm.frames import with_text_columns
+from encore.llm.frames import free_name, text_function, with_text_columns
 from encore.llm.words import mix, ngrams, split_words, text_bytes
 
 # (from this many bytes, least ratio, greatest ratio)
@@ -110,4 +111,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: ``docs`` without the rows that the rules reject."""
-    return judge(docs).filter("kept").select(*docs.columns)
+    verdict = text_function(FIELDS, lambda texts: _judge(texts, BANDS))(F.col("text"))
+    name = free_name(docs)
+    return docs.select("*", verdict.alias(name)).filter(f"{name}.kept").select(*docs.columns)

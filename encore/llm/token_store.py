@@ -56,10 +56,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         block = before = size = 0
         doc_ids, parts = [], []
         for batch in batches:
-            for i in range(batch.num_rows):
-                parts.append(encoder.encode(batch.column(1)[i].as_py(), end_id))
-                doc_ids.append(batch.column(0)[i].as_py())
-                size += len(parts[-1]) // 4
+            for doc, ids in zip(batch.column(0).to_pylist(),
+                                encoder.encode(batch.column(1), end_id)):
+                parts.append(ids)
+                doc_ids.append(doc)
+                size += len(ids) // 4
                 if size >= BLOCK_IDS:
                     yield _block(shard, block, before, doc_ids, parts)
                     block, before, size, doc_ids, parts = block + 1, before + size, 0, [], []
@@ -83,23 +84,30 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(F.broadcast(shards), "shard")
 
 
+def _documents(batches):
+    """The documents of stored blocks, or those at the places ``picks``. Their bounds are selected
+    from the coded ends one by one."""
+    for batch in batches:
+        for r in batch.to_pylist():
+            ends = EliasFano(len(r["doc_ids"]), r["low_bits"], r["low"], r["high"])
+            ids = np.frombuffer(r["ids"], f"<u{r['width']}")
+            first, before = r["shard_start"] + r["before"], (-1, 0)
+            rows = []
+            for i in r.get("picks", range(ends.n)):
+                start = before[1] if before[0] == i - 1 else ends.select(i - 1)
+                before = i, ends.select(i)
+                rows.append((r["doc_ids"][i], first + start, before[1] - start,
+                             ids[start:before[1]].astype("<u4").tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 3, pa.binary()))],
+                names=["doc_id", "start", "n_tokens", "ids"])
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: doc_id, start (ids of all documents before it), n_tokens and
     ids (binary, little-endian unsigned 32-bit)."""
 
-    def decode(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                ids = np.frombuffer(r["ids"], f"<u{r['width']}").astype("<u4")
-                ends = EliasFano(len(r["doc_ids"]), r["low_bits"], r["low"], r["high"]).values()
-                starts = np.concatenate([[0], ends[:-1]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["doc_ids"], pa.int64()),
-                     pa.array(starts + r["shard_start"] + r["before"]), pa.array(ends - starts),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "ids"])
-
-    return _blocks(spark, path).mapInArrow(decode, READ)
+    return _blocks(spark, path).mapInArrow(_documents, READ)
 
 
 def find_tokens(spark: SparkSession, path: str, wanted: DataFrame,
@@ -112,21 +120,7 @@ def find_tokens(spark: SparkSession, path: str, wanted: DataFrame,
              .join(wanted, F.col("found").eqNullSafe(F.col("wanted")), "left_semi")
              .groupBy("shard", "block").agg(F.sort_array(F.collect_list("at")).alias("picks")))
 
-    def decode(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                ends = EliasFano(len(r["doc_ids"]), r["low_bits"], r["low"], r["high"])
-                ids = np.frombuffer(r["ids"], f"<u{r['width']}")
-                first = r["shard_start"] + r["before"]
-                bounds = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in r["picks"]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["doc_ids"][i] for i in r["picks"]], pa.int64()),
-                     pa.array([first + a for a, _ in bounds], pa.int64()),
-                     pa.array([b - a for a, b in bounds], pa.int64()),
-                     pa.array([ids[a:b].astype("<u4").tobytes() for a, b in bounds], pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "ids"])
-
-    return blocks.join(picks, ["shard", "block"]).mapInArrow(decode, READ)
+    return blocks.join(picks, ["shard", "block"]).mapInArrow(_documents, READ)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
