@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,11 +16,23 @@ __all__ = ["dense_number", "free_name", "stored", "text_columns", "text_function
            "with_text_columns"]
 
 
+SPARK_BATCH_BYTES, BATCH_BYTES = "67108864b", 1 << 23
+
+
+def limit_batches() -> None:
+    """Lets at most ``BATCH_BYTES`` go to Python at a time in this session, unless it has a limit of
+    its own: batches of Spark's default size take hundreds of megabytes outside the heap."""
+    conf, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key) == SPARK_BATCH_BYTES:
+        conf.set(key, str(BATCH_BYTES))
+
+
 def text_function(fields: str, compute: Callable[[pa.Array], list]) -> Callable[[Column], Column]:
     """A function of a text column that gives a struct of ``fields`` (a DDL string). ``compute`` makes
     them from a few megabytes of text at a time. Only the text goes to Python, and only the fields
     come back."""
     schema = T.StructType.fromDDL(fields)
+    limit_batches()
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [part for _, part in text_slices(texts)] or [texts]
@@ -49,6 +61,7 @@ def text_columns(df: DataFrame, text: str, fields: str,
     they may be as large as the texts."""
     old = [c for c in df.columns if c != text]
     schema = T.StructType([df.schema[c] for c in old] + list(T.StructType.fromDDL(fields)))
+    limit_batches()
 
     def run(batches):
         for batch in batches:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.frames import stored, with_text_columns
+from encore.llm.frames import limit_batches, stored, with_text_columns
 from encore.llm.near_dedup import near_copies
 from encore.llm.words import ngrams, split_words, text_slices
 
@@ -92,6 +92,7 @@ def bucket_counts(docs: DataFrame, text: str = "text", find=_buckets) -> np.ndar
             [pa.array(list(sums), pa.int32()),
              pa.array([n.tobytes() for n in sums.values()], pa.binary())], names=["part", "n"])
 
+    limit_batches()
     rows = (docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(count, "part int, n binary")
             .repartition("part").mapInArrow(add, "part int, n binary").collect())
     out = np.zeros((PARTS, BUCKETS // PARTS), np.int64)

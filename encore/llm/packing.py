@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import bpe
+from encore.llm.frames import limit_batches
 
 TIERS = (256, 512, 1024, 2048)
 LOT = 2000
@@ -114,6 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
         if pieces:
             yield rows([pieces])
 
+    limit_batches()
     return docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"),
                        F.col(f"`{text}`").alias("text")).mapInArrow(run, SCHEMA)
 

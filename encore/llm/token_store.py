@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import bpe
 from encore.llm.elias_fano import EliasFano
+from encore.llm.frames import limit_batches
 from encore.plans.warehouse import new_run_dir
 
 BLOCK_IDS = 1 << 20
@@ -67,6 +68,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         if parts:
             yield _block(shard, block, before, doc_ids, parts)
 
+    limit_batches()
     (docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"),
                  F.col(f"`{text}`").alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
