@@ -1,19 +1,20 @@
 """JSON record access on raw text lines, kept JVM-side.
 
 A raw line is accepted as a record only if it is exactly one JSON object. Spark's JSON readers
-keep the first object of a line holding two and drop the rest, so acceptance is decided
-separately: the first non-blank character must open an object, and the line must be the only
-element of the array `[line]` and the first of two in `[line, 0]`. Together these fail for truncated
-text, a second value and anything after the object, brackets included. Values are then read from a VARIANT parse of the line,
-which looks keys up with exact spelling and yields NULL for absent keys and JSON nulls.
+keep the first object of a line holding two and drop the rest. So a line is parsed as the first
+element of an array whose second one is a mark: truncated text makes no array, and with a second value
+or anything after the object, the mark is not in its place. Values are then read from the VARIANT that
+this single parse gives, which looks keys up with exact spelling and yields NULL for absent keys and
+JSON nulls.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A mapping path reads one top-level key: $['key'] (or the dotted form $.key).
 _BRACKET_PATH = re.compile(r"^\$\[\s*'((?:[^'\\]|\\.)*)'\s*\]$")
@@ -37,12 +38,27 @@ def variant_path(key: str) -> str:
     return "$[" + '"' + key.replace("\\", "\\\\").replace('"', '\\"') + '"' + "]"
 
 
-def is_single_object(line: Column) -> Column:
-    """True when the text is exactly one JSON object (never NULL)."""
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    followed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    starts_object = line.rlike(r"^[ \t\r\n]*\{")
-    return F.coalesce(starts_object & alone & followed, F.lit(False))
+# Follows a line where it is parsed; no line holds it by chance.
+MARK = "end of line 7c1f0d6b9e2a4853"
+
+
+def marked_line(line: Column) -> Column:
+    """VARIANT of the array ``[line, MARK]``, NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{MARK}"]')))
+
+
+def single_object(line: Column, marked: Column) -> Column:
+    """The line's record as a VARIANT, from its ``marked_line``; NULL unless the line is exactly
+    one JSON object."""
+    alone = line.rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get(marked, "$[1]", "string") == MARK)
+    return F.when(alone, F.try_variant_get(marked, "$[0]", "variant"))
+
+
+def with_record(lines: DataFrame, name: str, line: str = "line") -> DataFrame:
+    """``lines`` with the ``single_object`` of each line as column ``name``."""
+    accept_repeated_keys(lines.sparkSession)
+    marked = lines.withColumn(name, marked_line(F.col(line)))
+    return marked.withColumn(name, single_object(F.col(line), F.col(name)))
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -51,20 +67,24 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_record(line: Column) -> Column:
-    """VARIANT value of the line, NULL when it is not valid JSON."""
-    return F.try_parse_json(line)
-
-
 def field(record: Column, key: str) -> Column:
     """Value of a top-level key as a VARIANT (NULL when absent)."""
     return F.try_variant_get(record, variant_path(key), "variant")
 
 
-def field_text(record: Column, key: str) -> Column:
+def field_text(record: Column, key: str, line: Column) -> Column:
     """Text of a top-level key: strings decoded, numbers as their numeric text,
-    objects and arrays as JSON; NULL for an absent key or a JSON null."""
-    return F.try_variant_get(record, variant_path(key), "string")
+    objects and arrays as JSON; NULL for an absent key or a JSON null. Numbers too large for exact
+    digits in a VARIANT are taken from ``line`` as they are written there."""
+    text = F.try_variant_get(record, variant_path(key), "string")
+    schema = T.StructType([T.StructField(key, T.StringType())])
+    inexact = text.rlike(r"^-?[0-9.]+E[0-9]+$|^-?Infinity$") & (
+        F.schema_of_variant(field(record, key)) != "STRING")
+    exact = F.from_json(line, schema)[key]
+    # Beyond the range of doubles, only the line itself has the digits.
+    written = F.regexp_extract(line, rf'"\Q{key}\E"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    exact = F.when(exact.rlike('^"-?Infinity"$'), written).otherwise(exact)
+    return F.when(inexact, exact).otherwise(text)
 
 
 def value_kind(value: Column) -> Column:
@@ -86,21 +106,22 @@ DIGITS_TEXT = r"^[0-9]+$"
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def typed_value(record: Column, key: str, type_name: str) -> tuple[Column, Column, Column]:
+def typed_value(record: Column, key: str, type_name: str, line: Column) -> tuple[Column, Column, Column]:
     """Read a key as ``double`` or ``int`` under the staging rules.
 
     Returns ``(value, present, text)``: the converted value (NULL when absent or
     unconvertible), whether a non-null raw value is present, and its text. A value is
     convertible from a JSON number, or from a string holding a decimal number (double) or
-    only decimal digits (int); ints must fit in 32 bits.
+    only decimal digits (int); doubles must be finite and ints must fit in 32 bits.
     """
     v = field(record, key)
     kind = value_kind(v)
-    text = field_text(record, key)
+    text = field_text(record, key, line)
     present = kind.isNotNull()
     if type_name == "double":
         ok_text = (kind == "number") | ((kind == "string") & text.rlike(DECIMAL_TEXT))
-        value = F.when(ok_text, text.try_cast("double"))
+        number = text.try_cast("double")
+        value = F.when(ok_text & (F.abs(number) < float("inf")), number)
     elif type_name == "int":
         ok_text = (((kind == "number") & text.rlike(INTEGER_TEXT))
                    | ((kind == "string") & text.rlike(DIGITS_TEXT)))

@@ -61,18 +61,20 @@ class Landing:
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event log staged as 18 text columns in a stored table, beside a log of its rejects."""
-    land = Landing(spark, data_dir)
-    return _written(spark, STAGING_EVENTS, land.events(),
-                    jsonload.load_rejects(land.log_lines(), STAGING_EVENTS,
-                                          load_time=DEFAULT_LOAD_TIME))
+    return _staged(spark, STAGING_EVENTS, Landing(spark, data_dir).log_lines())
 
 
 def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song catalog staged as 10 typed columns in a stored table, beside a log of its rejects."""
-    land = Landing(spark, data_dir)
-    return _written(spark, STAGING_SONGS, land.songs(),
-                    jsonload.load_rejects(land.song_lines(), STAGING_SONGS,
-                                          load_time=DEFAULT_LOAD_TIME))
+    return _staged(spark, STAGING_SONGS, Landing(spark, data_dir).song_lines())
+
+
+def _staged(spark: SparkSession, spec: TableSpec, lines: DataFrame) -> DataFrame:
+    from encore.plans import pipeline
+    wh = _warehouse(spark, spec.name)
+    wh.create_table(spec)
+    pipeline.load(wh, spec, lines, DEFAULT_LOAD_TIME)
+    return wh.table(spec.name)
 
 
 def load_json_mapped(spark: SparkSession, data_dir: str,
@@ -127,7 +129,7 @@ def build_time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play report; surrogate ids play no part in it, so fact rows are not numbered."""
     land = Landing(spark, data_dir)
-    songs = land.songs()
+    songs = stored(land.songs(), "songs")
     return reports.song_play_report(model.fact_rows(land.events(), songs),
                                     model.build_artist(songs), model.build_song(songs))
 
@@ -136,7 +138,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the five model tables as built from the landing data. The log is read once:
     plays and users are counted from its few columns that decide which rows there are."""
     land = Landing(spark, data_dir)
-    songs = land.songs()
+    songs = stored(land.songs(), "songs")
     events = stored(land.events().select("page", "ts", "userId", "sessionId", "artist", "song",
                                          "length"), "events")
     fact = guard_not_null(model.match_plays(model.play_events(events), songs), SONGPLAY.name,
@@ -150,14 +152,11 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, new_run_dir(spark, label))
 
 
-def _written(spark: SparkSession, spec: TableSpec, rows: DataFrame,
-             rejects: DataFrame | None = None) -> DataFrame:
+def _written(spark: SparkSession, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """``rows`` stored as the table of ``spec`` in a warehouse of their own, and read back."""
     wh = _warehouse(spark, spec.name)
     wh.create_table(spec)
     wh.append(spec, rows)
-    if rejects is not None:
-        wh.append_rejects(rejects)
     return wh.table(spec.name)
 
 
@@ -243,6 +242,22 @@ def compare_warehouses(spark: SparkSession, data_dir: str,
     return audit.compare_warehouses(*[Warehouse(spark, database=db) for db in databases])
 
 
+def erase_users(spark: SparkSession, data_dir: str, user_ids: tuple[str, ...] = ("77",),
+                database: str | None = None) -> DataFrame:
+    """Erase users from every stored table; how many rows went and stayed."""
+    from encore.plans import erasure
+    return erasure.erase_users(_refreshed(spark, data_dir, "erase", database), user_ids)
+
+
+def export_star_schema(spark: SparkSession, data_dir: str, root: str | None = None,
+                       database: str | None = None) -> DataFrame:
+    """Export the five model tables as partitioned files under ``root``; rows by part."""
+    from encore.plans import export
+    root = root or new_run_dir(spark, "star-schema")
+    export.export_star_schema(_refreshed(spark, data_dir, "export", database), root)
+    return export.exported_parts(spark, root)
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.plans import audit
     land = Landing(spark, data_dir)
@@ -262,8 +277,10 @@ def dataset_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog and log records with no declared schema, stacked by column name."""
     from encore.sources import explore
-    return explore.read_json_inferred(Landing(spark, data_dir).song_lines())
+    land = Landing(spark, data_dir)
+    return explore.read_json_inferred(land.song_lines().unionByName(land.log_lines()))
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,6 +402,21 @@ def build_users_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("users_history")
 
 
+def songplay_with_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table with each user's attributes at the time of the play."""
+    from encore.operators import plays
+    return plays.songplay_with_user_history(build_songplay(spark, data_dir),
+                                            build_users_history(spark, data_dir))
+
+
+def active_listeners(spark: SparkSession, data_dir: str,
+                     ranges: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Distinct listeners per day, week and four weeks, from stored daily sketches."""
+    from encore.operators import activity
+    daily = stored(activity.daily_listener_sketches(_fact(spark, data_dir)), "daily-listeners")
+    return activity.active_listeners(daily, ranges)
+
+
 # -- quality -----------------------------------------------------------------------------------
 
 def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,6 +555,23 @@ def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("songplay")
 
 
+def match_new_catalog_files(spark: SparkSession, data_dir: str,
+                            before: _dt.datetime = _dt.datetime(2024, 11, 1)) -> DataFrame:
+    """Fact rows of all staged events with catalog files written before a moment (UTC), then those
+    that the other files add."""
+    from encore.plans import incremental
+    land = Landing(spark, data_dir)
+    wh = _warehouse(spark, "match-catalog")
+    events, songs = stored(land.events(), "events"), stored(_songs_with_source(land), "songs")
+    moment = F.lit(before.replace(tzinfo=_dt.timezone.utc))
+    early = land.listing().where(F.col("last_modified") < moment).select(
+        F.col("key").alias("file_key"))
+    matcher = incremental.CatalogMatcher(wh)
+    for part in (songs.join(early, "file_key", "left_semi"), songs):
+        matcher.match(events, part)
+    return wh.table("songplay")
+
+
 def reload_log_day(spark: SparkSession, data_dir: str,
                    day: _dt.date = _dt.date(2024, 12, 31)) -> DataFrame:
     """Stage all log files by day, then re-stage one day in place (twice, to show it is

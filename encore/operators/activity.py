@@ -204,3 +204,34 @@ def users_history(states: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
         "user_id", F.row_number().over(by_user).alias("version"), "state.first_name",
         "state.last_name", "state.gender", "state.level", "valid_from",
         F.lead("valid_from").over(by_user).alias("valid_to"))
+
+
+# Sketches of 2^14 cells have a standard error of 0.8%, so a 5% bound is six of these.
+SKETCH_LOG_CELLS = 14
+
+
+def daily_listener_sketches(songplay: DataFrame) -> DataFrame:
+    """play_date and a mergeable sketch of that day's listeners (user '' excluded). Plays of a day
+    that arrive later make a further row, which counts nobody twice."""
+    uid = F.when(F.col("user_id") != "", F.col("user_id"))
+    return (songplay.groupBy(utc_date(F.col("start_time")).alias("play_date"))
+            .agg(F.hll_sketch_agg(uid, SKETCH_LOG_CELLS).alias("listeners")))
+
+
+def active_listeners(daily: DataFrame, ranges: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated distinct listeners in the ``days`` up to ``last_day``, for every date from the first
+    to the last one in ``daily`` and each length of ``ranges``, from the daily sketches alone.
+
+    A day's sketch is sent to the ranges that hold it; merging starts before the shuffle.
+    """
+    span = daily.agg(F.min("play_date").alias("_first"), F.max("play_date").alias("_last"))
+    lengths = F.explode(F.array(*[F.lit(n) for n in ranges])).alias("days")
+    every = span.where(F.col("_first").isNotNull()).select(
+        F.explode(F.sequence("_first", "_last")).alias("last_day")).select("last_day", lengths)
+    in_range = F.sequence(F.lit(0), F.col("days") - 1)
+    found = (daily.select("play_date", "listeners", lengths)
+             .select("days", "listeners", "play_date", F.explode(in_range).alias("_later"))
+             .groupBy(F.date_add("play_date", F.col("_later")).alias("last_day"), "days")
+             .agg(F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("n")))
+    return every.join(found, ["last_day", "days"], "left").select(
+        "last_day", "days", F.coalesce("n", F.lit(0)).cast("double").alias("listeners_estimate"))

@@ -23,7 +23,8 @@ from encore.sources import jsonload
 from encore.sources.raw import key_date
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``; None if there are none yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
@@ -48,7 +49,7 @@ class FileLedger:
         self.path = f"{self.root}/batches"
 
     def _all(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.path)
+        return read_or_none(self.spark, self.path)
 
     def loaded_files(self) -> DataFrame:
         df = self._all()
@@ -71,8 +72,9 @@ class FileLedger:
 
     def write_batch(self, lines: DataFrame, load_time: _dt.datetime) -> None:
         """Stage ``lines`` (all lines of the batch's files) as one atomic batch."""
-        rows = jsonload.stage_events(lines, quarantine=True, with_source=True)
-        rejects = jsonload.load_rejects(lines, STAGING_EVENTS, load_time=load_time)
+        parsed = jsonload.parse_once(lines, STAGING_EVENTS)
+        rows = parsed.where(F.size("_errors") == 0)
+        rejects = jsonload.reject_log(parsed, load_time)
         files = lines.select("file_key").distinct()
         null = F.lit(None)
         ev_null = [null.cast("string").alias(c) for c in EVENT_COLUMNS]
@@ -124,6 +126,49 @@ def append_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None
     wh.append(SONGPLAY, model.build_songplay(events, songs, first_id))
 
 
+class CatalogMatcher:
+    """Keeps the fact table complete as catalog files arrive: only records of files not matched
+    before are joined with the staged events, and stored fact rows stay as they are.
+
+    Which files were matched is a table of its own. Before an append, its files and the first id it
+    will use are noted; so a run after a stop can tell whether the append was committed."""
+
+    FILES, PENDING = "matched_catalog_files", "matching_catalog_files"
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        if not wh.exists(SONGPLAY.name):
+            wh.create_table(SONGPLAY)
+        if not wh.exists(self.FILES):
+            wh.spark.sql(f"CREATE TABLE {wh.fq(self.FILES)} (file_key STRING) USING parquet")
+
+    def _next_id(self) -> int:
+        top = self.wh.max_value(SONGPLAY.name, "songplay_id")
+        return 0 if top is None else top + 1
+
+    def _finish(self) -> None:
+        """Records the noted files if their append was committed, and drops the note."""
+        if self.wh.exists(self.PENDING):
+            noted = self.wh.table(self.PENDING)
+            first = noted.agg(F.min("first_id")).first()[0]
+            if first is not None and self._next_id() > first:
+                (noted.select("file_key").join(self.wh.table(self.FILES), "file_key", "left_anti")
+                 .write.insertInto(self.wh.fq(self.FILES)))
+            self.wh.drop_table(self.PENDING)
+
+    def match(self, events: DataFrame, songs_with_source: DataFrame) -> None:
+        """Append the facts of ``events`` that match records of new files. ``songs_with_source`` may
+        hold records of old files too."""
+        self._finish()
+        first_id = self._next_id()
+        new = songs_with_source.join(self.wh.table(self.FILES), "file_key", "left_anti")
+        (new.select("file_key").distinct().withColumn("first_id", F.lit(first_id).cast("bigint"))
+         .write.saveAsTable(self.wh.fq(self.PENDING)))
+        facts = stored(model.fact_rows(events, new), "new-facts")
+        self.wh.append(SONGPLAY, model.number_plays(facts, first_id))
+        self._finish()
+
+
 # -- day reloads -----------------------------------------------------------------------------
 
 class DayPartitionedStaging:

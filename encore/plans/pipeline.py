@@ -12,29 +12,58 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from encore.operators import model, reports
 from encore.plans.warehouse import Warehouse
-from encore.schemas import (ALL_TABLES, ARTIST, MODEL_TABLES, SONG, SONGPLAY, STAGING_EVENTS,
-                            STAGING_SONGS, TIME, USERS)
-from encore.sources import jsonload
+from encore.schemas import (ALL_TABLES, ARTIST, BY_NAME, MODEL_TABLES, SONG, SONGPLAY,
+                            STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec)
+from encore.sources import jsonload, raw
 
 TABLE_ORDER = [t.name for t in ALL_TABLES]
 MODEL_ORDER = [t.name for t in MODEL_TABLES]
 
 
+def load(wh: Warehouse, spec: TableSpec, lines: DataFrame, load_time: _dt.datetime,
+         paths: Sequence[str] | None = None) -> DataFrame:
+    """Append the accepted records of ``lines`` to a staging table and its rejects to the load-error
+    table. Lines are parsed once; returns the stored parse (see ``jsonload.parse_once``)."""
+    parsed = jsonload.parse_once(lines, spec, paths)
+    wh.append_rejects(jsonload.reject_log(parsed, load_time))
+    wh.append(spec, jsonload.accepted_rows(parsed, spec))
+    return parsed
+
+
 def stage(wh: Warehouse, log_lines: DataFrame, song_lines: DataFrame, load_time: _dt.datetime,
           log_paths: Sequence[str] | None = None, song_paths: Sequence[str] | None = None,
           quarantine: bool = True) -> None:
     """Append both staging loads; with quarantine, rejects go to the load-error table."""
-    if quarantine:
-        wh.append_rejects(jsonload.load_rejects(log_lines, STAGING_EVENTS, log_paths, load_time))
-    wh.append(STAGING_EVENTS, jsonload.stage_events(log_lines, log_paths, quarantine))
-    if quarantine:
-        wh.append_rejects(jsonload.load_rejects(song_lines, STAGING_SONGS, song_paths, load_time))
-    wh.append(STAGING_SONGS, jsonload.stage_songs(song_lines, song_paths, quarantine))
+    for spec, lines, paths in ((STAGING_EVENTS, log_lines, log_paths),
+                               (STAGING_SONGS, song_lines, song_paths)):
+        if quarantine:
+            load(wh, spec, lines, load_time, paths)
+        else:
+            wh.append(spec, jsonload.load_records(lines, spec, paths))
+
+
+def load_from_storage(wh: Warehouse, datasets: dict[str, tuple[str, str]],
+                      load_time: _dt.datetime) -> DataFrame:
+    """Append files in storage to staging tables, given only addresses: by table name, a prefix that
+    the addresses of its files share, and its mapping document. Returns table_name, rows_loaded and
+    lines_rejected (each line once, however many faults it has)."""
+    counts = []
+    mappings = {name: raw.mapping_document(wh.spark, document)
+                for name, (_, document) in datasets.items()}
+    for name, (prefix, _) in datasets.items():
+        parsed = load(wh, BY_NAME[name], raw.read_prefix(wh.spark, prefix), load_time, mappings[name])
+        bad = F.size("_errors") > 0
+        counts.append(parsed.agg(F.count_if(~bad).alias("rows_loaded"),
+                                 F.count_if(bad).alias("lines_rejected"))
+                      .select(F.lit(name).alias("table_name"), "rows_loaded", "lines_rejected"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def insert_model(wh: Warehouse) -> None:
@@ -72,6 +101,7 @@ def rebuild_model(wh: Warehouse) -> DataFrame:
     All five are written under side names first (time from the new fact table); only when
     every write succeeded are they swapped in, so a failure leaves the previous model intact.
     """
+    wh.finish_replacing()
     events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
     written = {}
     written[SONGPLAY.name] = wh.write_next(SONGPLAY, model.build_songplay(events, songs, 0))
@@ -79,8 +109,7 @@ def rebuild_model(wh: Warehouse) -> DataFrame:
     written[SONG.name] = wh.write_next(SONG, model.build_song(songs))
     written[ARTIST.name] = wh.write_next(ARTIST, model.build_artist(songs))
     written[TIME.name] = wh.write_next(TIME, model.build_time(wh.table(written[SONGPLAY.name])))
-    for spec in MODEL_TABLES:
-        wh.swap_in(spec.name, written[spec.name])
+    wh.replace_together(written)
     return wh.row_counts(MODEL_ORDER)
 
 

@@ -15,11 +15,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators.checks import guard_not_null
 from encore.schemas import ALL_TABLES, BY_NAME, LOAD_ERRORS, STAGING, TableSpec
 
 LOAD_ERRORS_TABLE = "load_errors"
+REPLACING_TABLE = "tables_being_replaced"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -46,20 +48,37 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 class Warehouse:
     """A catalog database holding the seven tables and the load-error log."""
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 database: str | None = None, buckets: int = 8,
+                 database: str | None = None, buckets: int | None = None,
                  range_partitions: int | None = None):
-        """Creates the database at ``location``; without one, ``database`` exists already."""
+        """Creates the database at ``location``; without one, ``database`` exists already.
+        Staging tables have as many ``buckets`` as the session has shuffle partitions by default."""
         self.spark = spark
         self.db = database or f"encore_{uuid.uuid4().hex[:12]}"
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.range_partitions = range_partitions
         if location:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{location.rstrip('/')}'")
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """A warehouse that an earlier session stored in ``folder``, for sessions whose catalog does
+        not know it. Its tables are registered where they lie."""
+        wh = cls(spark, folder)
+        columns = {spec.name: spec.ddl() for spec in ALL_TABLES}
+        columns[LOAD_ERRORS_TABLE] = _ddl(LOAD_ERRORS)
+        for name, ddl in columns.items():
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.fq(name)} ({ddl}) USING parquet "
+                      f"LOCATION '{folder.rstrip('/')}/{name}'")
+        return wh
+
     # -- naming --------------------------------------------------------------------------------
     def fq(self, name: str) -> str:
         return f"`{self.db}`.`{name}`"
@@ -86,8 +105,8 @@ class Warehouse:
 
     def ensure_load_errors(self) -> None:
         if not self.exists(LOAD_ERRORS_TABLE):
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LOAD_ERRORS.fields)
-            self.spark.sql(f"CREATE TABLE {self.fq(LOAD_ERRORS_TABLE)} ({cols}) USING parquet")
+            self.spark.sql(f"CREATE TABLE {self.fq(LOAD_ERRORS_TABLE)} ({_ddl(LOAD_ERRORS)}) "
+                           "USING parquet")
 
     def reset_tables(self, specs: list[TableSpec] = ALL_TABLES) -> None:
         """Drop, then recreate, every table with its declared schema and layout."""
@@ -101,7 +120,9 @@ class Warehouse:
     def _shaped(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         df = guard_not_null(df.select(*cols), spec.name, spec.required)
-        if spec.layer != STAGING:
+        if spec.layer == STAGING:  # by bucket, so that each gets one file
+            df = df.repartition(self.buckets, spec.dist_key)
+        else:
             ranges, key = [spec.sort_key], spec.sort_key
             if key != "songplay_id":  # rows of one user or artist can then lie in several files
                 df = df.withColumn("_spread", F.monotonically_increasing_id())
@@ -138,6 +159,22 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.fq(nxt)} RENAME TO {self.fq(name)}")
         self.drop_table(old)
 
+    def replace_together(self, replacements: dict[str, str]) -> None:
+        """Swap in several side tables (by the name of the table each replaces) that belong together.
+        Their names are stored first, so that ``finish_replacing`` can end what a stop cut short."""
+        self.spark.createDataFrame(list(replacements.items()), "name string, next string") \
+            .coalesce(1).write.saveAsTable(self.fq(REPLACING_TABLE))
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """End a ``replace_together`` that was begun; does nothing if there is none."""
+        if self.exists(REPLACING_TABLE):
+            for name, nxt in self.table(REPLACING_TABLE).collect():
+                if self.exists(nxt):
+                    self.swap_in(name, nxt)
+                self.drop_table(f"{name}__old")
+            self.drop_table(REPLACING_TABLE)
+
     def max_value(self, name: str, column: str) -> int | None:
         row = self.table(name).agg(F.max(column).alias("m")).first()
         return None if row is None else row["m"]

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.jsonrec import accept_repeated_keys, is_single_object, number_text_is_integer, parse_record, value_kind
+from encore.functions.jsonrec import number_text_is_integer, value_kind, with_record
 from encore.functions.sizes import size_mb, utf8_bytes
 from encore.sources.raw import LOG_PREFIX, SONG_PREFIX
 
@@ -69,8 +69,8 @@ def listing_load_gaps(listing: DataFrame, *line_tables: DataFrame,
 
 
 def _objects(lines: DataFrame) -> DataFrame:
-    accept_repeated_keys(lines.sparkSession)
-    return lines.where(F.col("line") != "").where(is_single_object(F.col("line")))
+    """The lines that are exactly one JSON object, with it as ``_v``."""
+    return with_record(lines.where(F.col("line") != ""), "_v").where(F.col("_v").isNotNull())
 
 
 def discover_schema(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -83,7 +83,7 @@ def discover_schema(datasets: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, lines in datasets.items():
         objs = _objects(lines).select(
-            parse_record(F.col("line")).alias("_v"),
+            "_v",
             F.from_json(F.col("line"), "map<string,string>").alias("_txt"))
         kv = objs.select(
             F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")), "_txt")
@@ -108,7 +108,7 @@ def inferred_schema(lines: DataFrame) -> str:
     Keys with conflicting value types become VARIANT. Returns a Spark DDL type string.
     """
     row = (_objects(lines)
-           .agg(F.schema_of_variant_agg(parse_record(F.col("line"))).alias("s"))
+           .agg(F.schema_of_variant_agg("_v").alias("s"))
            .first())
     text = row["s"] if row and row["s"] else "OBJECT<>"
     return _to_ddl(text)
@@ -126,5 +126,12 @@ def read_json_inferred(lines: DataFrame) -> DataFrame:
     a column absent from a record is NULL. ``file_key`` identifies the source object.
     """
     ddl = inferred_schema(lines)
-    rec = F.try_variant_get(parse_record(F.col("line")), "$", ddl)
+    rec = F.try_variant_get(F.col("_v"), "$", ddl)
     return _objects(lines).select("file_key", rec.alias("_r")).select("file_key", "_r.*")
+
+
+def read_json_documents(spark: SparkSession, prefix: str) -> DataFrame:
+    """Whole JSON documents, one or a list of them in each file whose address starts with
+    ``prefix``, stacked by column name with an inferred schema."""
+    return (spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+            .json(prefix + "*"))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.jsonrec import (accept_repeated_keys, field_text, is_single_object,
-                                      parse_record, path_key, typed_value)
+from encore.functions.jsonrec import field_text, path_key, typed_value, with_record
+from encore.plans.warehouse import stored
 from encore.schemas import (ERR_BAD_VALUE, ERR_MALFORMED, ERR_MISSING_REQUIRED, STAGING_EVENTS,
                             STAGING_SONGS, TableSpec)
 
@@ -88,23 +88,21 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None =
     Empty lines are skipped. Columns of ``keep`` are carried through for lineage.
     """
     cols = mapped_columns(spec, paths)
-    accept_repeated_keys(lines.sparkSession)
-    base = lines.where(F.col("line") != "").select(
-        *keep, is_single_object(F.col("line")).alias("_single"),
-        parse_record(F.col("line")).alias("_rec"))
-    rec = F.col("_rec")
-    ok = F.col("_single") & rec.isNotNull()
+    base = with_record(lines.where(F.col("line") != "").select(
+        *dict.fromkeys([*keep, "line"])), "_rec")
+    rec, line = F.col("_rec"), F.col("line")
+    ok = rec.isNotNull()
 
     values, checks = [], []
     for c in cols:
         if isinstance(c.dtype, T.StringType):
-            v = field_text(rec, c.key)
+            v = field_text(rec, c.key, line)
             values.append(F.when(ok, v).alias(c.name))
             if c.required:
                 checks.append(F.when(v.isNull(), _err(c, None, ERR_MISSING_REQUIRED, REASON_MISSING)))
         else:
             type_name = "double" if isinstance(c.dtype, T.DoubleType) else "int"
-            v, present, text = typed_value(rec, c.key, type_name)
+            v, present, text = typed_value(rec, c.key, type_name, line)
             values.append(F.when(ok, v).cast(c.dtype).alias(c.name))
             checks.append(F.when(present & v.isNull(),
                                  _err(c, text, ERR_BAD_VALUE, f"cannot convert value to {c.type_name}")))
@@ -118,6 +116,22 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None =
     return base.select(*keep, *values, errors.cast(f"array<{_ERR}>").alias("_errors"))
 
 
+def parse_once(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None = None,
+               with_source: bool = False) -> DataFrame:
+    """The parse of ``lines`` as a stored table, for a load that writes both its rows
+    (:func:`accepted_rows`) and its rejects (:func:`reject_log`). Of accepted lines, the text is not
+    stored again."""
+    parsed = parse_lines(lines, spec, paths)
+    line = F.when(F.size("_errors") > 0, F.col("line"))
+    source = ["file_key", "line_no"] if with_source else ["file_key"]
+    return stored(parsed.select(*source, line.alias("line"), *spec.column_names, "_errors"),
+                  f"parsed-{spec.name}")
+
+
+def accepted_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    return parsed.where(F.size("_errors") == 0).select(*spec.column_names)
+
+
 def load_records(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None = None,
                  quarantine: bool = False, with_source: bool = False) -> DataFrame:
     """Accepted records in the table's columns, one row per accepted line.
@@ -154,8 +168,12 @@ def row_type_ddl(spec: TableSpec, src: Sequence[str]) -> str:
 def load_rejects(lines: DataFrame, spec: TableSpec, paths: Sequence[str] | None = None,
                  load_time: _dt.datetime | None = None) -> DataFrame:
     """Reject log of a load: one row per malformed line or bad field."""
+    return reject_log(parse_lines(lines, spec, paths), load_time)
+
+
+def reject_log(parsed: DataFrame, load_time: _dt.datetime | None = None) -> DataFrame:
+    """The rejects among parsed lines."""
     load_time = load_time or _dt.datetime(1970, 1, 1)
-    parsed = parse_lines(lines, spec, paths, keep=("file_key", "line_no", "line"))
     # inline of the (mostly empty) error array, not a filter, for the reason in load_records
     exploded = parsed.select("file_key", "line", F.inline("_errors"))
     return exploded.select(

@@ -8,6 +8,8 @@ load downstream works on either.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                      F.col("value").alias("line"))
 
 
+def read_prefix(spark: SparkSession, prefix: str) -> DataFrame:
+    """Raw lines of every text file whose address starts with ``prefix``, at any depth. The prefix
+    may end within a name: ``.../app-logs/2024/1`` covers the folders 10, 11 and 12."""
+    return read_text_lines(spark, re.sub(r"([\\\[\]{}*?])", r"\\\1", prefix) + "*")
+
+
+def mapping_document(spark: SparkSession, address: str) -> list[str]:
+    """JSON paths of one mapping document: a file that holds one JSON object, over any number of
+    lines, with the paths in order under ``jsonpaths``."""
+    rows = (spark.read.option("multiLine", "true").schema("jsonpaths array<string>").json(address)
+            .take(2))
+    if len(rows) != 1 or not rows[0]["jsonpaths"]:
+        raise ValueError(f"{address} is not one mapping document with a list of jsonpaths")
+    return rows[0]["jsonpaths"]
+
+
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """Storage listing: key, bucket, size_bytes, last_modified."""
     return spark.read.parquet(path).select("key", "bucket", "size_bytes", "last_modified")
@@ -66,6 +84,7 @@ def mapping_paths(mappings: DataFrame, name: str) -> list[str]:
 
 
 def key_date(key: Column) -> Column:
-    """Date written in a log key as ``.../YYYY/MM/DD/...``; NULL when the key has none."""
+    """Date written in a log key as ``.../YYYY/MM/DD/...``; NULL when the key has none
+    or names no day of the calendar."""
     ymd = F.regexp_extract(key, r"(\d{4})/(\d{2})/(\d{2})/", 0)
-    return F.when(ymd != "", F.to_date(F.substring(ymd, 1, 10), "yyyy/MM/dd"))
+    return F.when(ymd != "", F.try_to_timestamp(F.substring(ymd, 1, 10), F.lit("yyyy/MM/dd")).cast("date"))
