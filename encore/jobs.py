@@ -541,7 +541,8 @@ def ingest_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = land.log_lines()
     early, _ = incremental.split_by_date(lines, FIRST_BATCH_CUTOFF)
     incremental.ingest_new_log_files(ledger, early, DEFAULT_LOAD_TIME)
-    return incremental.ingest_new_log_files(ledger, lines, DEFAULT_LOAD_TIME)
+    return incremental.ingest_new_log_files(ledger, lines, DEFAULT_LOAD_TIME,
+                                            listing=land.listing())
 
 
 def append_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

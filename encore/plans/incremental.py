@@ -20,7 +20,7 @@ from encore.operators import dimensions, model
 from encore.plans.warehouse import Warehouse, stored
 from encore.schemas import EVENT_COLUMNS, LOAD_ERRORS, SONGPLAY, STAGING_EVENTS
 from encore.sources import jsonload
-from encore.sources.raw import key_date
+from encore.sources.raw import LOG_PREFIX, key_date
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -70,12 +70,15 @@ class FileLedger:
         return df.where(F.col("kind") == "reject").select(
             *[F.col(f"err_{f.name}").alias(f.name) for f in LOAD_ERRORS.fields])
 
-    def write_batch(self, lines: DataFrame, load_time: _dt.datetime) -> None:
-        """Stage ``lines`` (all lines of the batch's files) as one atomic batch."""
+    def write_batch(self, lines: DataFrame, load_time: _dt.datetime,
+                    listed: DataFrame | None = None) -> None:
+        """Stage ``lines`` (all lines of the batch's files) as one atomic batch. ``listed`` holds the
+        keys (file_key) of further files that count as loaded, such as those without lines."""
         parsed = jsonload.parse_once(lines, STAGING_EVENTS)
         rows = parsed.where(F.size("_errors") == 0)
         rejects = jsonload.reject_log(parsed, load_time)
-        files = lines.select("file_key").distinct()
+        files = lines.select("file_key")
+        files = (files if listed is None else files.unionByName(listed)).distinct()
         null = F.lit(None)
         ev_null = [null.cast("string").alias(c) for c in EVENT_COLUMNS]
         err_null = [null.cast(f.dataType).alias(f"err_{f.name}") for f in LOAD_ERRORS.fields]
@@ -91,17 +94,25 @@ class FileLedger:
 
 def ingest_new_log_files(ledger: FileLedger, lines: DataFrame, load_time: _dt.datetime,
                          batch_key: Column | None = None,
-                         after_batch: Callable[[int], None] | None = None) -> DataFrame:
+                         after_batch: Callable[[int], None] | None = None,
+                         listing: DataFrame | None = None) -> DataFrame:
     """Stage, file by file all-or-nothing, the lines of files the ledger has not recorded.
 
     With ``batch_key`` (for instance the file date) new files are staged in one batch per
     distinct key value, in ascending order; the distinct values are a small set brought to
     the driver. ``after_batch`` is called with the batch number after each commit. A rerun
-    after a stop skips every committed file and stages the rest exactly once.
+    after a stop skips every committed file and stages the rest exactly once. Files of the storage
+    ``listing`` without lines are recorded with the last batch.
     """
+    empty = None
+    if listing is not None:
+        keys = listing.select(F.col("key").alias("file_key")).where(
+            F.col("file_key").startswith(LOG_PREFIX) & ~F.col("file_key").endswith("/"))
+        empty = (keys.join(lines.select("file_key"), "file_key", "left_anti")
+                 .join(ledger.loaded_files(), "file_key", "left_anti"))
     new = lines.join(ledger.loaded_files(), "file_key", "left_anti")
     if batch_key is None:
-        ledger.write_batch(new, load_time)
+        ledger.write_batch(new, load_time, empty)
         if after_batch:
             after_batch(0)
     else:
@@ -109,7 +120,8 @@ def ingest_new_log_files(ledger: FileLedger, lines: DataFrame, load_time: _dt.da
         values = [r["_bk"] for r in keyed.select("_bk").distinct().orderBy("_bk").collect()]
         for i, v in enumerate(values):
             cond = F.col("_bk").isNull() if v is None else F.col("_bk") == F.lit(v)
-            ledger.write_batch(keyed.where(cond).drop("_bk"), load_time)
+            ledger.write_batch(keyed.where(cond).drop("_bk"), load_time,
+                               empty if i == len(values) - 1 else None)
             if after_batch:
                 after_batch(i)
     return ledger.staged()

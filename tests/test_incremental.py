@@ -47,8 +47,13 @@ def test_ingest_resumes_after_a_stop_without_duplicates(spark):
     out = incremental.ingest_new_log_files(ledger, lines, LOAD_TIME, key_date(F.col("file_key")))
     assert _bag(out) == _bag(jsonload.stage_events(lines, quarantine=True))
     assert ledger.rejects().count() == 3
-    again = incremental.ingest_new_log_files(ledger, lines, LOAD_TIME)
+    keys = ["app-logs/2024/12/01/events-000.json", "app-logs/2024/12/09/empty.json", "app-logs/",
+            "mappings/log_paths.json"]
+    listing = spark.createDataFrame([(k,) for k in keys], "key string")
+    again = incremental.ingest_new_log_files(ledger, lines, LOAD_TIME, listing=listing)
     assert again.count() == 9
+    assert {r.file_key for r in ledger.loaded_files().collect()} == {
+        *(k for k, _ in _log_rows()), keys[1]}
 
 
 def test_reload_day_is_idempotent(spark):
