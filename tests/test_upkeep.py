@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from encore.operators import activity, model, plays
 from encore.plans import erasure, export, incremental, pipeline
 from encore.plans.warehouse import Warehouse, new_run_dir
+from encore.schemas import BY_NAME
 from encore.sources import explore, jsonload, raw
 
 LOAD_TIME = dt.datetime(2025, 1, 1)
@@ -40,13 +41,10 @@ def test_files_load_by_prefix_and_mapping_document(spark, tmp_path):
         (tmp_path / at).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / at).write_text(text)
     datasets = {}
-    for name, columns, prefix in (("staging_events", "events", "app-logs/202"),
-                                  ("staging_songs", "songs", "song-cat")):
-        from encore.schemas import BY_NAME
+    for name, prefix in (("staging_events", "app-logs/2024/1"), ("staging_songs", "song-cat")):
         paths = [f"$['{c}']" for c in BY_NAME[name].column_names]
-        (tmp_path / columns).write_text(json.dumps({"jsonpaths": paths}, indent=1))
-        datasets[name] = (f"{tmp_path}/{prefix}", f"{tmp_path}/{columns}")
-    datasets["staging_events"] = (f"{tmp_path}/app-logs/2024/1", f"{tmp_path}/events")
+        (tmp_path / name).write_text(json.dumps({"jsonpaths": paths}, indent=1))
+        datasets[name] = (f"{tmp_path}/{prefix}", f"{tmp_path}/{name}")
     wh = Warehouse(spark, new_run_dir(spark, "test-storage"))
     wh.reset_tables()
     got = pipeline.load_from_storage(wh, datasets, LOAD_TIME)
