@@ -417,6 +417,35 @@ def active_listeners(spark: SparkSession, data_dir: str,
     return activity.active_listeners(daily, ranges)
 
 
+def session_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that get from page to page towards an upgrade, a downgrade or a sign-up."""
+    from encore.operators import sessions
+    return sessions.session_funnels(Landing(spark, data_dir).events())
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most plays that ran at once in the app and the mobile player together."""
+    from encore.operators import sessions
+    land = Landing(spark, data_dir)
+    plays = stored(sessions.distinct_plays(jsonload.stage_events(
+        land.log_lines().unionByName(land.mobile_lines()), quarantine=True)), "plays")
+    return sessions.peak_concurrent_plays(stored(sessions.running_changes(plays), "running"))
+
+
+def recommend_songs(spark: SparkSession, data_dir: str,
+                    cutoff: _dt.datetime = _dt.datetime(2025, 1, 13)) -> DataFrame:
+    """Ten new songs for each listener, learned from plays before ``cutoff``. How many of the songs
+    that listeners first played later were recommended is stored beside it as
+    ``recommendation-quality``."""
+    from encore.operators import tastes
+    pairs = stored(tastes.first_plays(_fact(spark, data_dir)), "first-plays")
+    past, later = (pairs.where(c) for c in (F.col("first_play") < F.lit(cutoff),
+                                            F.col("first_play") >= F.lit(cutoff)))
+    found = stored(tastes.recommend_songs(past), "recommendations")
+    stored(tastes.recommendation_quality(found, past, later), "recommendation-quality")
+    return found
+
+
 # -- quality -----------------------------------------------------------------------------------
 
 def duplicate_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,6 +504,16 @@ def match_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_near_misses(land.events(), land.songs())
 
 
+def suggest_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog songs spelt almost like played ones that the catalog lacks."""
+    from encore.operators import spelling
+    land = Landing(spark, data_dir)
+    songs = stored(land.songs().select("song_id", "artist_name", "title"), "titles")
+    return spelling.suggest_catalog_matches(
+        stored(spelling.missing_songs(land.events(), songs), "missing-songs"),
+        stored(spelling.plain_catalog(songs), "plain-catalog"))
+
+
 def top_unmatched_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.operators import quality
     land = Landing(spark, data_dir)
