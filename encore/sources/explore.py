@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.functions.jsonrec import number_text_is_integer, value_kind, with_record
 from encore.functions.sizes import size_mb, utf8_bytes
@@ -111,22 +112,52 @@ def inferred_schema(lines: DataFrame) -> str:
            .agg(F.schema_of_variant_agg("_v").alias("s"))
            .first())
     text = row["s"] if row and row["s"] else "OBJECT<>"
-    return _to_ddl(text)
-
-
-def _to_ddl(variant_schema: str) -> str:
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<")
-    return ddl
+    return _to_ddl(T.DataType.fromDDL(text.replace("OBJECT<", "STRUCT<")))
+
+
+def _to_ddl(kind: T.DataType) -> str:
+    """``kind`` as a type that files can hold: text for values that are always null, and VARIANT for
+    objects that are always empty."""
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_to_ddl(kind.elementType)}>"
+    if isinstance(kind, T.StructType) and kind.fields:
+        fields = [f"`{f.name.replace('`', '``')}`: {_to_ddl(f.dataType)}" for f in kind]
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(kind, T.StructType):
+        return "variant"
+    return "string" if isinstance(kind, T.NullType) else kind.simpleString()
+
+
+def _told_apart(kind: T.DataType, taken: tuple[str, ...] = ()) -> T.DataType:
+    """``kind`` with a number after each name that differs only in case from an earlier one, or from
+    those in ``taken``: tables hold no two such columns."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_told_apart(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    written, used, fields = {n.lower() for n in kind.names}, {n.lower() for n in taken}, []
+    for f in kind:
+        name, i = f.name, 1
+        while name.lower() in used or (i > 1 and name.lower() in written):
+            i += 1
+            name = f"{f.name}_{i}"
+        used.add(name.lower())
+        fields.append(T.StructField(name, _told_apart(f.dataType)))
+    return T.StructType(fields)
 
 
 def read_json_inferred(lines: DataFrame) -> DataFrame:
     """Records of all files with no declared schema, stacked by column name.
 
     The schema is inferred over every record (not a sample), then each record is read into it;
-    a column absent from a record is NULL. ``file_key`` identifies the source object.
+    a column absent from a record is NULL. ``file_key`` identifies the source object. Keys compare
+    exactly: of ``userId`` and ``userid``, the second becomes the column ``userid_2``.
     """
     ddl = inferred_schema(lines)
-    rec = F.try_variant_get(F.col("_v"), "$", ddl)
+    if ddl == "variant":  # no record has a key
+        return _objects(lines).select("file_key")
+    columns = _told_apart(T.DataType.fromDDL(ddl), ("file_key",))
+    rec = F.try_variant_get(F.col("_v"), "$", ddl).cast(columns)
     return _objects(lines).select("file_key", rec.alias("_r")).select("file_key", "_r.*")
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 
 from golden import lines_df
 
+from encore import jobs
 from encore.sources import explore
 
 
@@ -31,3 +32,29 @@ def test_size_mb_rounds_half_to_even(spark):
     summary = {r.prefix: (r.objects, r.empty_objects, r.total_bytes)
                for r in explore.dataset_size_summary(listing).collect()}
     assert summary == {"app-logs/": (3, 1, 4000), "song-catalog/": (1, 0, 2501)}
+
+
+def test_keys_that_differ_in_case_stay_apart(spark, tmp_path):
+    lines = spark.createDataFrame([
+        ("a", 1, '{"userId": "1", "userid": "2", "none": null, "empty": {}, "in": {"x": 1, "X": "b"}}'),
+        ("b", 1, '{"userid": "3", "userid_2": 4, "file_key": "own", "odd name": 5}'),
+    ], "file_key string, line_no int, line string")
+    explore.read_json_inferred(lines).write.parquet(str(tmp_path / "records"))
+    rows = {r["file_key"]: r.asDict(recursive=True)
+            for r in spark.read.parquet(str(tmp_path / "records")).collect()}
+    assert (rows["a"]["userId"], rows["a"]["userid_3"], rows["a"]["userid_2"]) == ("1", "2", None)
+    assert (rows["b"]["userId"], rows["b"]["userid_3"], rows["b"]["userid_2"]) == (None, "3", 4)
+    assert rows["b"]["file_key_2"] == "own" and rows["b"]["odd name"] == 5
+    assert rows["a"]["none"] is None and rows["a"]["in"] == {"X": "b", "x_2": 1}
+
+
+def test_inferred_records_of_both_datasets_can_be_stored(spark, tmp_path):
+    # made-up records of a song, and of an event that spells one key in two ways
+    rows = {"song_lines": '{"song_id": "S1", "year": 0, "artist_latitude": null}',
+            "log_lines": '{"userId": "1", "userid": "2", "page": "Home"}'}
+    for name, line in rows.items():
+        lines_df(spark, [(name, line)]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    jobs.read_json_inferred(spark, str(tmp_path)).write.parquet(str(tmp_path / "records"))
+    got = {r["file_key"]: r for r in spark.read.parquet(str(tmp_path / "records")).collect()}
+    assert got["song_lines"]["song_id"] == "S1" and got["song_lines"]["userId"] is None
+    assert (got["log_lines"]["userId"], got["log_lines"]["userid_2"]) == ("1", "2")
