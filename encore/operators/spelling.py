@@ -18,47 +18,66 @@ def plain_text(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t).strip().lower(), na_action="ignore")
 
 
-def _pieces(text: Column) -> Column:
-    """A text cut into pieces without overlap, more than it can have edits.
+def _most_edits(n: Column, m: Column) -> Column:
+    """The edits allowed between texts of ``n`` and ``m`` characters: one for five of the longer."""
+    return F.floor(F.greatest(n, m) / 5)
 
-    A text of n characters is close to others at no more than n / 4 edits. Pieces of three characters,
-    or two below nine characters, outnumber these, so one of them is left whole by any allowed edits.
-    """
-    n = F.char_length(text)
-    size = F.when(n < 9, 2).otherwise(3)
-    return F.when(n < 2, F.array(text)).otherwise(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.floor(n / size) - 1, F.lit(0))),
-        lambda i: F.substring(text, (i * size + 1).cast("int"), size)))
+
+def _close_lengths(n: Column) -> Column:
+    """The lengths of all texts that can be close to one of ``n`` characters."""
+    return F.sequence(F.ceil(n * 4 / 5), F.floor(n * 5 / 4))
+
+
+def _piece(text: Column, m: Column, edits: Column, i: Column, shift: Column) -> Column:
+    """Piece ``i`` of the ``edits + 1`` even ones of a text of ``m`` characters, as found in ``text``
+    moved by ``shift``. It is marked with the three numbers, so that only equal cuts compare."""
+    start = F.floor(i * m / (edits + 1))
+    size = F.floor((i + 1) * m / (edits + 1)) - start
+    found = F.substring(text, (start + shift + 1).cast("int"), size.cast("int"))
+    return F.concat_ws(" ", m, edits, i, found)
+
+
+def _pieces(text: Column) -> Column:
+    """A text cut into one piece more than it may have edits, for each number of edits that texts
+    close to it allow. So one piece is left whole in any of them."""
+    m, none = F.char_length(text), F.lit(0).cast("bigint")
+    return F.flatten(F.transform(F.sequence(F.floor(m / 5), F.floor(m / 4)), lambda edits: F.transform(
+        F.sequence(none, edits), lambda i: _piece(text, m, edits, i, none))))
 
 
-def _windows(text: Column) -> Column:
-    """All stretches of two and three characters, or the text itself if it is shorter."""
-    n = F.char_length(text)
+def _places(text: Column) -> Column:
+    """What ``text`` holds wherever a piece of a close text can lie in it. A piece moved by s takes s
+    edits before it, and after it as many as are needed to make up for the difference in length."""
+    n, none = F.char_length(text), F.lit(0).cast("bigint")
 
-    def stretches(size: int) -> Column:
-        found = F.transform(F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
-                            lambda i: F.substring(text, i, F.lit(size)))
-        return F.when(n >= size, found).otherwise(F.array().cast("array<string>"))
+    def of_length(m: Column) -> Column:
+        edits = _most_edits(n, m)
+        shifts = F.sequence(F.ceil((n - m - edits) / 2), F.floor((n - m + edits) / 2))
+        return F.flatten(F.transform(F.sequence(none, edits), lambda i: F.transform(
+            shifts, lambda shift: _piece(text, m, edits, i, shift))))
 
-    return F.when(n < 2, F.array(text)).otherwise(
-        F.array_distinct(F.concat(stretches(2), stretches(3))))
+    return F.array_distinct(F.flatten(F.transform(_close_lengths(n), of_length)))
 
 
 def close_texts(left: DataFrame, right: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All pairs of ``left.text`` and ``right.other``, equal in ``by``, with their ``edits``: at most one
     for five characters of the longer text. Both inputs hold distinct rows without NULLs.
 
-    Texts meet only if a piece of one occurs in the other, which every such pair has; no pair is lost,
-    and none is made of texts that share nothing.
+    Without ``by``, texts meet only if a piece of one lies near its place in the other, which every such
+    pair has. Within the groups of ``by``, which hold few texts each, all of close length meet. The
+    rows are small but their comparison is not, so they are dealt to a full set of tasks.
     """
-    n, m = F.char_length("text"), F.char_length("other")
-    edits = F.levenshtein("text", "other")
-    met = (left.select("*", F.explode(_windows(F.col("text"))).alias("_piece"))
-           .join(right.select("*", F.explode(F.array_distinct(_pieces(F.col("other")))).alias("_piece")),
-                 [*by, "_piece"])
-           .where(5 * F.abs(n - m) <= F.greatest(n, m)))
-    return (met.withColumn("edits", edits).where(5 * F.col("edits") <= F.greatest(n, m))
-            .drop("_piece").distinct())
+    text, other = F.col("text"), F.col("other")
+    keys = ((_close_lengths(F.char_length(text)), F.array(F.char_length(other).cast("bigint"))) if by
+            else (_places(text), _pieces(other)))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [side.select("*", F.explode(key).alias("_key")).repartition(tasks, *by, "_key")
+             for side, key in zip((left, right), keys)]
+    most = "cast(floor(greatest(char_length(text), char_length(other)) / 5) as int)"
+    pairs = (sides[0].join(sides[1], [*by, "_key"]).drop("_key")
+             .withColumn("edits", F.expr(f"levenshtein(text, other, {most})"))  # -1 beyond the most
+             .where("edits >= 0"))
+    return pairs if by else pairs.distinct()
 
 
 def missing_songs(events: DataFrame, songs: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 import random
 import unicodedata
 
+from pyspark.sql import functions as F
+
+from encore.operators import spelling
 from encore.operators.spelling import missing_songs, plain_catalog, suggest_catalog_matches
 
 
@@ -55,3 +58,11 @@ def test_no_close_song_is_missed(spark):
     got = suggest_catalog_matches(missing_songs(events, catalog), plain_catalog(catalog)).collect()
     assert {tuple(r) for r in got} == {(*k, played.count(k[:2]), e) for k, e in want.items()}
     assert len(got) == len(want) > 100 and len(set(want.values())) > 5
+
+
+def test_texts_that_only_share_common_parts_are_not_compared(spark):
+    names = [("the river band", "sons of the sea"), ("the river band", "band of rivers"),
+             ("the river band", "the rivr band")]
+    keys = F.arrays_overlap(spelling._places(F.col("text")), spelling._pieces(F.col("other")))
+    met = spark.createDataFrame(names, "text string, other string").select(keys).collect()
+    assert [r[0] for r in met] == [False, False, True]
