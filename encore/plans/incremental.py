@@ -202,29 +202,29 @@ class DayPartitionedStaging:
         self.wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.wh.fq(self.errors)} ({ecols}) "
                           "USING parquet PARTITIONED BY (file_date)")
 
-    def _rows(self, lines: DataFrame) -> DataFrame:
-        staged = jsonload.stage_events(lines, quarantine=True, with_source=True)
-        return staged.select("file_key", *EVENT_COLUMNS,
-                             key_date(F.col("file_key")).alias("file_date"))
-
-    def _rejects(self, lines: DataFrame, load_time: _dt.datetime) -> DataFrame:
-        rej = jsonload.load_rejects(lines, STAGING_EVENTS, load_time=load_time)
-        return rej.withColumn("file_date", key_date(F.col("filename")))
+    @staticmethod
+    def _staged_and_rejected(lines: DataFrame, load_time: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+        """Rows and rejects of ``lines``, which are parsed once and stored."""
+        parsed = jsonload.parse_once(lines, STAGING_EVENTS)
+        rows = parsed.where(F.size("_errors") == 0).select(
+            "file_key", *EVENT_COLUMNS, key_date(F.col("file_key")).alias("file_date"))
+        return rows, jsonload.reject_log(parsed, load_time).withColumn(
+            "file_date", key_date(F.col("filename")))
 
     def load_all(self, lines: DataFrame, load_time: _dt.datetime) -> None:
         self.create()
-        self._rows(lines).write.insertInto(self.wh.fq(self.name), overwrite=True)
-        self._rejects(lines, load_time).write.insertInto(self.wh.fq(self.errors), overwrite=True)
+        rows, rejects = self._staged_and_rejected(lines, load_time)
+        rows.write.insertInto(self.wh.fq(self.name), overwrite=True)
+        rejects.write.insertInto(self.wh.fq(self.errors), overwrite=True)
 
     def reload_day(self, lines: DataFrame, day: _dt.date, load_time: _dt.datetime) -> None:
         """Replace the rows (and rejects) staged from files dated ``day`` with a fresh staging
-        of those files; other days are untouched. Idempotent. Both new parts are stored in full
-        before either is replaced, so a reload that fails on its lines changes nothing."""
+        of those files; other days are untouched. Idempotent. The parse of the lines is stored in full
+        before either part is replaced, so a reload that fails on its lines changes nothing."""
         # The date in the key can be pushed to the scan; the exact test follows.
         day_lines = lines.where(F.col("file_key").contains(f"/{day:%Y/%m/%d}/")
                                 & (key_date(F.col("file_key")) == F.lit(day)))
-        rows = stored(self._rows(day_lines), "reloaded-rows")
-        rejects = stored(self._rejects(day_lines, load_time), "reloaded-rejects")
+        rows, rejects = self._staged_and_rejected(day_lines, load_time)
         self._replace_day(self.name, rows, day)
         self._replace_day(self.errors, rejects, day)
 
