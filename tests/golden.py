@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 SONGS = [
     # song_id, artist_id, artist_name, title, duration
     ("SO1", "AR1", "Ada", "Dawn", 200.5),
@@ -56,3 +58,13 @@ def lines_df(spark, rows):
         counters[key] = counters.get(key, 0) + 1
         out.append((key, counters[key], line))
     return spark.createDataFrame(out, "file_key string, line_no int, line string")
+
+
+def counted(df):
+    """``df``, and a counter of how often its rows have been read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def read() -> bool:
+        reads.add(1)
+        return True
+    return df.where(F.udf(read, "boolean").asNondeterministic()()), reads
