@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from encore.functions.timeparts import epoch_ms_to_timestamp, utc_date
 from encore.operators.activity import SKETCH_RSD, _ranked
 from encore.operators.model import length_number, play_events
+from encore.plans.warehouse import stored
 from encore.schemas import EVENT_COLUMNS
 from encore.sources.raw import key_date
 
@@ -120,8 +121,10 @@ def catalog_match_rate(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Play events that match no catalog row exactly."""
-    plays = play_events(events)
-    keys = _song_keys(songs)
+    return _without_key(play_events(events), _song_keys(songs))
+
+
+def _without_key(plays: DataFrame, keys: DataFrame) -> DataFrame:
     return plays.join(keys, _match_cond(plays, keys), "left_anti")
 
 
@@ -146,12 +149,13 @@ def match_near_misses(events: DataFrame, songs: DataFrame, tolerance: str = "0.0
     catalog to distinct keys, so text folding runs once per distinct string pair and the joins
     see no repeats.
     """
-    um = (unmatched_plays(events, songs)
+    keys = stored(_song_keys(songs), "song-keys")
+    um = (_without_key(play_events(events), keys)
           .select("artist", "song", length_number(F.col("length")).alias("length"))
           .where(F.col("artist").isNotNull() & F.col("song").isNotNull()
                  & F.col("length").isNotNull())
           .groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("events")))
-    keys = _song_keys(songs)
+    um = stored(um, "unmatched-songs")  # each kind reads them
 
     um_f = um.withColumn("_fa", fold_text("artist")).withColumn("_ft", fold_text("song"))
     keys_f = (keys.select(fold_text("_a").alias("_ka"), fold_text("_t").alias("_kt"), "_d")

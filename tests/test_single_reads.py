@@ -32,3 +32,10 @@ def _plan(df):
 def test_rejects_parse_each_line_once(spark):
     rejects = jsonload.load_rejects(lines_df(spark, event_rows()), STAGING_EVENTS)
     assert _plan(rejects).count("parseJson") == 1
+
+
+def test_near_misses_read_events_once(spark):
+    events, songs = _staged(spark)
+    read, reads = counted(events)
+    quality.match_near_misses(read, songs).collect()
+    assert reads.value == events.count()
