@@ -32,9 +32,14 @@ def load(wh: Warehouse, spec: TableSpec, lines: DataFrame, load_time: _dt.dateti
     """Append the accepted records of ``lines`` to a staging table and its rejects to the load-error
     table. Lines are parsed once; returns the stored parse (see ``jsonload.parse_once``)."""
     parsed = jsonload.parse_once(lines, spec, paths)
+    load_parsed(wh, spec, parsed, load_time)
+    return parsed
+
+
+def load_parsed(wh: Warehouse, spec: TableSpec, parsed: DataFrame, load_time: _dt.datetime) -> None:
+    """``load`` of lines that ``jsonload.parse_once`` has parsed, maybe for several warehouses."""
     wh.append_rejects(jsonload.reject_log(parsed, load_time))
     wh.append(spec, jsonload.accepted_rows(parsed, spec))
-    return parsed
 
 
 def stage(wh: Warehouse, log_lines: DataFrame, song_lines: DataFrame, load_time: _dt.datetime,

@@ -39,3 +39,15 @@ def test_near_misses_read_events_once(spark):
     read, reads = counted(events)
     quality.match_near_misses(read, songs).collect()
     assert reads.value == events.count()
+
+
+def test_compared_warehouses_share_the_parse_of_the_log(spark, tmp_path, monkeypatch):
+    parsed, parse = [], jsonload.parse_once
+
+    def noted(lines, spec, *args, **kw):
+        parsed.append(spec.name)
+        return parse(lines, spec, *args, **kw)
+    monkeypatch.setattr(jsonload, "parse_once", noted)
+    rows = jobs.compare_warehouses(spark, _landing(spark, tmp_path)).collect()
+    assert parsed == ["staging_events", "staging_songs", "staging_songs"]
+    assert len(rows) == 7 and all(r["rows_a"] > 0 and r["only_a"] == r["only_b"] == 0 for r in rows)
