@@ -135,7 +135,8 @@ def append_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None
     if not wh.exists(SONGPLAY.name):
         wh.create_table(SONGPLAY)
     first_id = 0 if top is None else top + 1
-    wh.append(SONGPLAY, model.build_songplay(events, songs, first_id))
+    facts = stored(model.fact_rows(events, songs), "facts")  # numbering reads them twice
+    wh.append(SONGPLAY, model.number_plays(facts, first_id))
 
 
 class CatalogMatcher:

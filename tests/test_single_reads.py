@@ -34,6 +34,15 @@ def test_rejects_parse_each_line_once(spark):
     assert _plan(rejects).count("parseJson") == 1
 
 
+def test_appended_plays_read_events_once(spark):
+    events, songs = _staged(spark)
+    read, reads = counted(events)
+    wh = Warehouse(spark, new_run_dir(spark, "test-append"))
+    incremental.append_songplays(wh, read, songs)
+    assert wh.table(SONGPLAY.name).count() > 0
+    assert reads.value == events.count()
+
+
 def test_near_misses_read_events_once(spark):
     events, songs = _staged(spark)
     read, reads = counted(events)
