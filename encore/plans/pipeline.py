@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import model, reports
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import Warehouse, stored
 from encore.schemas import (ALL_TABLES, ARTIST, BY_NAME, MODEL_TABLES, SONG, SONGPLAY,
                             STAGING_EVENTS, STAGING_SONGS, TIME, USERS, TableSpec)
 from encore.sources import jsonload, raw
@@ -71,13 +71,18 @@ def load_from_storage(wh: Warehouse, datasets: dict[str, tuple[str, str]],
     return reduce(DataFrame.unionByName, counts)
 
 
+def _numbered_facts(events: DataFrame, songs: DataFrame, first_id: int) -> DataFrame:
+    """The facts, matched and stored before they are numbered, as that reads them twice."""
+    return model.number_plays(stored(model.fact_rows(events, songs), "facts"), first_id)
+
+
 def insert_model(wh: Warehouse) -> None:
     """Append songplay, users, song, artist and time from everything stored in staging; fact
     ids continue after the stored maximum, and time reads the stored fact table."""
     events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
     top = wh.max_value(SONGPLAY.name, "songplay_id")
     first_id = 0 if top is None else top + 1
-    wh.append(SONGPLAY, model.build_songplay(events, songs, first_id))
+    wh.append(SONGPLAY, _numbered_facts(events, songs, first_id))
     wh.append(USERS, model.build_users(events))
     wh.append(SONG, model.build_song(songs))
     wh.append(ARTIST, model.build_artist(songs))
@@ -109,7 +114,7 @@ def rebuild_model(wh: Warehouse) -> DataFrame:
     wh.finish_replacing()
     events, songs = wh.table(STAGING_EVENTS.name), wh.table(STAGING_SONGS.name)
     written = {}
-    written[SONGPLAY.name] = wh.write_next(SONGPLAY, model.build_songplay(events, songs, 0))
+    written[SONGPLAY.name] = wh.write_next(SONGPLAY, _numbered_facts(events, songs, 0))
     written[USERS.name] = wh.write_next(USERS, model.build_users(events))
     written[SONG.name] = wh.write_next(SONG, model.build_song(songs))
     written[ARTIST.name] = wh.write_next(ARTIST, model.build_artist(songs))

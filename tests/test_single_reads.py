@@ -50,6 +50,20 @@ def test_near_misses_read_events_once(spark):
     assert reads.value == events.count()
 
 
+def test_rebuild_matches_plays_before_it_numbers_them(spark, monkeypatch):
+    wh = Warehouse(spark, new_run_dir(spark, "test-rebuild"))
+    pipeline.full_refresh(wh, lines_df(spark, event_rows()), lines_df(spark, song_rows()),
+                          jobs.DEFAULT_LOAD_TIME)
+    plans, write = {}, wh.write_next
+
+    def noted(spec, df):
+        plans[spec.name] = _plan(df)
+        return write(spec, df)
+    monkeypatch.setattr(wh, "write_next", noted)
+    pipeline.rebuild_model(wh)
+    assert "staging_events" not in plans[SONGPLAY.name]
+
+
 def test_compared_warehouses_share_the_parse_of_the_log(spark, tmp_path, monkeypatch):
     parsed, parse = [], jsonload.parse_once
 
