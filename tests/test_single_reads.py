@@ -74,3 +74,14 @@ def test_compared_warehouses_share_the_parse_of_the_log(spark, tmp_path, monkeyp
     rows = jobs.compare_warehouses(spark, _landing(spark, tmp_path)).collect()
     assert parsed == ["staging_events", "staging_songs", "staging_songs"]
     assert len(rows) == 7 and all(r["rows_a"] > 0 and r["only_a"] == r["only_b"] == 0 for r in rows)
+
+
+def test_plays_with_user_history_stage_events_once(spark, tmp_path, monkeypatch):
+    calls, stage = [], jsonload.stage_events
+
+    def noted(*args, **kw):
+        calls.append(args)
+        return stage(*args, **kw)
+    monkeypatch.setattr(jsonload, "stage_events", noted)
+    assert jobs.songplay_with_user_history(spark, _landing(spark, tmp_path)).count() > 0
+    assert len(calls) == 1
