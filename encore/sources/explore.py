@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.jsonrec import number_text_is_integer, value_kind, with_record
+from encore.functions.jsonrec import number_text_is_integer, single_object, with_marked_line
 from encore.functions.sizes import size_mb, utf8_bytes
 from encore.sources.raw import LOG_PREFIX, SONG_PREFIX
 
@@ -70,8 +70,13 @@ def listing_load_gaps(listing: DataFrame, *line_tables: DataFrame,
 
 
 def _objects(lines: DataFrame) -> DataFrame:
-    """The lines that are exactly one JSON object, with it as ``_v``."""
-    return with_record(lines.where(F.col("line") != ""), "_v").where(F.col("_v").isNotNull())
+    """The lines that are exactly one JSON object, with it as ``_v``.
+
+    They come out of a generator: Spark would move a filter below the parse and so parse twice.
+    """
+    marked = with_marked_line(lines.where(F.col("line") != ""), "_marked")
+    record = F.array_compact(F.array(single_object(F.col("line"), F.col("_marked"))))
+    return marked.select(*lines.columns, F.explode(record).alias("_v"))
 
 
 def discover_schema(datasets: dict[str, DataFrame]) -> DataFrame:
@@ -83,19 +88,25 @@ def discover_schema(datasets: dict[str, DataFrame]) -> DataFrame:
     """
     out = None
     for name, lines in datasets.items():
-        objs = _objects(lines).select(
-            "_v",
-            F.from_json(F.col("line"), "map<string,string>").alias("_txt"))
-        kv = objs.select(
-            F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")), "_txt")
-        kind = value_kind(F.col("value"))
-        kind = F.when(kind == "number",
-                      F.when(number_text_is_integer(F.element_at(F.col("_txt"), F.col("key"))),
-                             F.lit("integer")).otherwise(F.lit("number"))).otherwise(kind)
-        per_key = (kv.select(F.col("key").alias("key_name"), kind.alias("_kind"))
-                   .groupBy("key_name")
-                   .agg(F.count(F.lit(1)).alias("records"),
-                        F.count_if(F.col("_kind").isNull()).alias("null_records"),
+        marked = with_marked_line(lines.where(F.col("line") != ""), "_marked")
+        values = marked.select("line", F.explode(  # of other lines, this gives no row
+            single_object(F.col("line"), F.col("_marked"), "map<string,variant>")))
+        # Only a number beyond 64 bits needs the line to tell how it is written.
+        large = F.abs(F.try_variant_get("value", "$", "double")) >= 2.0 ** 63
+        written = F.element_at(F.from_json("line", "map<string,string>"), F.col("key"))
+        held = F.col("_type")
+        kind = (F.when(held == "VOID", F.lit(None))
+                .when(held == "STRING", "string").when(held == "BIGINT", "integer")
+                .when(held == "BOOLEAN", "boolean").when(held.startswith("OBJECT"), "object")
+                .when(held.startswith("ARRAY"), "array")
+                .when(large & number_text_is_integer(written), "integer").otherwise("number"))
+        counts = (values.withColumn("_type", F.schema_of_variant("value"))
+                  .groupBy(F.col("key").alias("key_name"), kind.alias("_kind"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        per_key = (counts.groupBy("key_name")
+                   .agg(F.sum("_n").alias("records"),
+                        F.coalesce(F.sum(F.when(F.col("_kind").isNull(), F.col("_n"))),
+                                   F.lit(0)).alias("null_records"),
                         F.sort_array(F.collect_set("_kind")).alias("kinds"))
                    .select(F.lit(name).alias("dataset"), "key_name", "records", "null_records",
                            "kinds"))

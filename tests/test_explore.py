@@ -21,6 +21,22 @@ def test_discover_schema_kinds(spark):
     assert "userid" in got and "userId" in got
 
 
+def test_discover_schema_tells_how_large_numbers_are_written(spark):
+    # made-up records with numbers that 64 bits do not hold
+    rows = [("app-logs/a.json", '{"a":10000000000000000000,"b":10000000000000000000.0,"c":1e40}'),
+            ("app-logs/a.json", '{"a":-%s,"b":1e19,"c":9223372036854775808.5}' % ("9" * 45))]
+    got = {r.key_name: r.kinds
+           for r in explore.discover_schema({"log": lines_df(spark, rows)}).collect()}
+    assert got == {"a": ["integer"], "b": ["number"], "c": ["number"]}
+
+
+def test_exploring_parses_each_line_once(spark):
+    lines = lines_df(spark, [("app-logs/a.json", '{"a":1}'), ("app-logs/a.json", "no record")])
+    for found in (explore.discover_schema({"log": lines}), explore.read_json_inferred(lines)):
+        assert found._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+        assert found.count() == 1
+
+
 def test_size_mb_rounds_half_to_even(spark):
     when = dt.datetime(2024, 1, 1)
     listing = spark.createDataFrame(
