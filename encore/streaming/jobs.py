@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.keys import with_dense_ids
 from encore.operators import dimensions, model
+from encore.plans.warehouse import stored
 from encore.schemas import RAW_LINES
 from encore.sources import jsonload
 
@@ -78,7 +79,8 @@ def songplays_stream(lines: DataFrame, songs: DataFrame, out_path: str, checkpoi
         except Exception as e:
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
-        numbered = with_dense_ids(batch, "songplay_id", model.SONGPLAY_ORDER, start=start)
+        numbered = with_dense_ids(stored(batch, "facts"), "songplay_id", model.SONGPLAY_ORDER,
+                                  start=start)
         numbered.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     _run(facts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))

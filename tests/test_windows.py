@@ -25,6 +25,12 @@ def test_dense_ids_equal_a_global_row_number(spark):
         map(tuple, brute.select("id", "t", "u", "v").collect()))
 
 
+def test_dense_ids_sort_the_rows_once(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1), "a")], "t timestamp_ntz, u string")
+    plan = with_dense_ids(df, "id", ["t", "u"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("row_number()") == 1
+
+
 def _events(spark, rows):
     data = []
     for uid, ts, level in rows:
