@@ -85,3 +85,20 @@ def test_plays_with_user_history_stage_events_once(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(jsonload, "stage_events", noted)
     assert jobs.songplay_with_user_history(spark, _landing(spark, tmp_path)).count() > 0
     assert len(calls) == 1
+
+
+def test_only_unusual_lines_are_parsed_to_a_variant(spark):
+    # Made-up lines: the first three are usual, the others not, or no records.
+    lines = [event_rows()[0][1], '{"ts":1541121934796,"length":200.50,"userId":"7","song":"St. 3.5"}',
+             '{"ts":"1","song":null,"registration":1697896319198.0,"x":{"ts":[2]}}',
+             '{"ts":1.50,"song":"1.50","artist":{"b": 1}}', '{"ts":1,"song":2e3}', '{"ts":1},{"ts":2}',
+             '{"ts":1}]', "{'ts':1}", '{"ts":NaN}', "[1]", "null"]
+    parsed = jsonload._with_texts(lines_df(spark, [("a", line) for line in lines]),
+                                  jsonload.mapped_columns(STAGING_EVENTS), STAGING_EVENTS.column_names)
+    got = {r["line"]: r for r in parsed.select("line", "_plain", "_texts").collect()}
+    assert [got[line]["_plain"] is not None for line in lines] == [True] * 3 + [False] * 8
+    at = {name: f"_{i}" for i, name in enumerate(STAGING_EVENTS.column_names)}
+    texts = [got[line]["_texts"] for line in lines]
+    assert [t and (t[at["ts"]], t[at["song"]]) for t in texts[1:]] == [
+        ("1541121934796", "St. 3.5"), ("1", None), ("1.5", "1.50"), ("1", "2000.0"), *[None] * 6]
+    assert (texts[1][at["length"]], texts[2][at["registration"]]) == ("200.5", "1697896319198")
