@@ -44,7 +44,8 @@ def erase_users(wh: Warehouse, user_ids: Sequence[str]) -> DataFrame:
     for spec in (STAGING_EVENTS, SONGPLAY, USERS):
         table = wh.table(spec.name)
         if not table.where(marks[spec.name]).isEmpty():
-            written[spec.name] = wh.write_next(spec, table.where(~marks[spec.name]))
+            written[spec.name] = wh.write_next(spec, table.where(~marks[spec.name]),
+                                               as_stored=True)
     if SONGPLAY.name in written:
         written[TIME.name] = wh.write_next(TIME, _times_left(
             wh.table(TIME.name), wh.table(SONGPLAY.name).where(marks[SONGPLAY.name])))

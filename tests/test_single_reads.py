@@ -4,9 +4,9 @@ from golden import counted, event_rows, lines_df, song_rows
 
 from encore import jobs
 from encore.operators import quality
-from encore.plans import incremental, pipeline
+from encore.plans import erasure, incremental, pipeline
 from encore.plans.warehouse import Warehouse, new_run_dir
-from encore.schemas import SONGPLAY, STAGING_EVENTS
+from encore.schemas import BY_NAME, SONGPLAY, STAGING_EVENTS
 from encore.sources import jsonload
 
 
@@ -87,6 +87,27 @@ def test_plays_with_user_history_stage_events_once(spark, tmp_path, monkeypatch)
     assert len(calls) == 1
 
 
+def test_erasure_leaves_rows_in_their_places(spark, monkeypatch):
+    wh = Warehouse(spark, new_run_dir(spark, "test-places"))
+    pipeline.full_refresh(wh, lines_df(spark, event_rows()), lines_df(spark, song_rows()),
+                          jobs.DEFAULT_LOAD_TIME)
+    plans, shaped = {}, wh._shaped
+
+    def noted(spec, *args, **kw):
+        df = shaped(spec, *args, **kw)
+        plans[spec.name] = _plan(df)
+        return df
+    monkeypatch.setattr(wh, "_shaped", noted)
+    erasure.erase_users(wh, ["7"])
+    assert all("Exchange" not in plans[name] for name in ("staging_events", "songplay", "users"))
+    for name in ("songplay", "users"):
+        key = BY_NAME[name].sort_key
+        files = wh.table(name).select(key, "_metadata.file_path").collect()
+        for file in {f for _, f in files}:
+            keys = [k for k, f in files if f == file]
+            assert keys == sorted(keys)
+
+
 def test_only_unusual_lines_are_parsed_to_a_variant(spark):
     # Made-up lines: the first three are usual, the others not, or no records.
     lines = [event_rows()[0][1], '{"ts":1541121934796,"length":200.50,"userId":"7","song":"St. 3.5"}',
